@@ -104,9 +104,11 @@ def densify(bars: DataFrame, keys: Sequence[str], seconds: int = 5) -> DataFrame
     keys = list(keys)
     width = seconds * 1000
     w = Window.partitionBy(*keys).orderBy("bucket_ms")
-    nxt = F.lead("bucket_ms").over(w)
-    last_in_gap = F.coalesce(nxt - width, F.col("bucket_ms"))
-    expanded = bars.withColumn("dense_ms", F.explode(F.sequence(F.col("bucket_ms"), last_in_gap, F.lit(width))))
+    with_next = bars.withColumn("_next_ms", F.lead("bucket_ms").over(w))
+    last_in_gap = F.coalesce(F.col("_next_ms") - width, F.col("bucket_ms"))
+    expanded = with_next.withColumn(
+        "dense_ms", F.explode(F.sequence(F.col("bucket_ms"), last_in_gap, F.lit(width)))
+    )
     own = F.col("dense_ms") == F.col("bucket_ms")
     zero_long = F.lit(0).cast("bigint")
     return expanded.select(
@@ -147,10 +149,11 @@ def ohlcv(trades: DataFrame, keys: Sequence[str], seconds: int = 60, fill_gaps:
     )
     if fill_gaps:
         w = Window.partitionBy(*keys).orderBy("bucket_ms")
-        nxt = F.lead("bucket_ms").over(w)
-        candles = candles.withColumn(
+        candles = candles.withColumn("_next_ms", F.lead("bucket_ms").over(w)).withColumn(
             "dense_ms",
-            F.explode(F.sequence(F.col("bucket_ms"), F.coalesce(nxt - width, F.col("bucket_ms")), F.lit(width))),
+            F.explode(
+                F.sequence(F.col("bucket_ms"), F.coalesce(F.col("_next_ms") - width, F.col("bucket_ms")), F.lit(width))
+            ),
         )
         own = F.col("dense_ms") == F.col("bucket_ms")
         candles = candles.select(

@@ -14,13 +14,18 @@ SESSION_DEFAULTS = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "surgeline") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "surgeline", driver_memory: str = "16g"
+) -> SparkSession:
     """A single-machine session with the settings the jobs assume (UTC clock, AQE on, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)

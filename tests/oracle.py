@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
@@ -43,92 +42,83 @@ def duck_frame(root: str, sql: str) -> pd.DataFrame:
     return duck(root).execute(sql).df()
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (np.floating,)):
-        v = float(v)
-        return None if math.isnan(v) else v
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return int(v.value // 1000)
-    if hasattr(v, "isoformat") and hasattr(v, "year") and not isinstance(v, str):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return int(ts.value // 1000)
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm_value(x) for x in v)
-    if v is pd.NaT:
-        return None
-    return v
-
-
-def normalise(df: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in df.itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(v) for v in rec))
-    return rows
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6g}" if math.isfinite(v) else str(v)))
-        elif isinstance(v, tuple):
-            out.append((2, str(tuple(f"{x:.6g}" if isinstance(x, float) else x for x in v))))
-        else:
-            out.append((3, str(v)))
+def _to_micros(s: pd.Series) -> pd.Series:
+    if isinstance(s.dtype, pd.DatetimeTZDtype):
+        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+    s = pd.to_datetime(s)
+    out = s.astype("datetime64[us]").astype("int64").astype("float64")
+    out[s.isna()] = np.nan
     return out
 
 
-def values_close(a, b, rtol: float, atol: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, tuple) or isinstance(b, tuple):
-        return (
-            isinstance(a, tuple)
-            and isinstance(b, tuple)
-            and len(a) == len(b)
-            and all(values_close(x, y, rtol, atol) for x, y in zip(a, b))
+def _canonical(df: pd.DataFrame) -> pd.DataFrame:
+    """Dates and timestamps to epoch microseconds, numbers to float, everything else to text."""
+    out = {}
+    for c in df.columns:
+        s = df[c]
+        if pd.api.types.is_datetime64_any_dtype(s) or isinstance(s.dtype, pd.DatetimeTZDtype):
+            out[c] = _to_micros(s)
+        elif s.dtype == object and s.dropna().map(lambda v: hasattr(v, "year") and hasattr(v, "month")).all() and s.notna().any():
+            out[c] = _to_micros(pd.to_datetime(s))
+        elif pd.api.types.is_bool_dtype(s) or (s.dtype == object and s.dropna().map(lambda v: isinstance(v, (bool, np.bool_))).all() and s.notna().any()):
+            out[c] = s.map(lambda v: None if v is None or v is pd.NA else float(bool(v))).astype("float64")
+        elif pd.api.types.is_numeric_dtype(s):
+            out[c] = pd.to_numeric(s, errors="coerce").astype("float64")
+        elif s.dtype == object and s.dropna().map(lambda v: isinstance(v, (list, tuple, np.ndarray))).all() and s.notna().any():
+            out[c] = s.map(lambda v: None if v is None else tuple(float(x) if x is not None else np.nan for x in v))
+        else:
+            out[c] = s.map(lambda v: None if v is None or v is pd.NA else str(v))
+    return pd.DataFrame(out)
+
+
+def _sort(df: pd.DataFrame, key: list[str] | None) -> pd.DataFrame:
+    cols = key or list(df.columns)
+    tmp = pd.DataFrame(
+        {
+            c: (df[c].round(6) if df[c].dtype == "float64" else df[c].map(lambda v: "" if v is None else str(v)))
+            for c in cols
+        }
+    )
+    order = tmp.sort_values(cols, na_position="first", kind="mergesort").index
+    return df.loc[order].reset_index(drop=True)
+
+
+def _close(a: pd.Series, b: pd.Series, rtol: float, atol: float) -> np.ndarray:
+    if a.dtype == "float64" and b.dtype == "float64":
+        x, y = a.to_numpy(), b.to_numpy()
+        both_nan = np.isnan(x) & np.isnan(y)
+        inf = np.isinf(x) | np.isinf(y)
+        with np.errstate(invalid="ignore"):
+            near = np.isclose(x, y, rtol=rtol, atol=atol)
+        return both_nan | np.where(inf, x == y, near)
+    if a.dtype == object and a.map(lambda v: isinstance(v, tuple)).any():
+        return np.array(
+            [
+                (u is None and v is None)
+                or (
+                    u is not None
+                    and v is not None
+                    and len(u) == len(v)
+                    and bool(np.all(np.isclose(np.array(u), np.array(v), rtol=rtol, atol=atol, equal_nan=True)))
+                )
+                for u, v in zip(a, b)
+            ]
         )
-    if isinstance(a, bool) or isinstance(b, bool):
-        return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        fa, fb = float(a), float(b)
-        if math.isinf(fa) or math.isinf(fb):
-            return fa == fb
-        return math.isclose(fa, fb, rel_tol=rtol, abs_tol=atol)
-    return a == b
+    return np.array([(u == v) or (u is None and v is None) for u, v in zip(a, b)])
 
 
 def assert_same(spark_df, sql: str, root: str, key: list[str] | None = None, rtol=1e-6, atol=1e-9):
     """The Spark result and the DuckDB statement give the same rows (any order)."""
-    got_pd = spark_df.toPandas()
-    want_pd = duck_frame(root, sql)
-    assert list(got_pd.columns) == list(want_pd.columns), (list(got_pd.columns), list(want_pd.columns))
-    got, want = normalise(got_pd), normalise(want_pd)
+    got = _canonical(spark_df.toPandas())
+    want = _canonical(duck_frame(root, sql))
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
-    if key:
-        idx = [list(got_pd.columns).index(k) for k in key]
-
-        def kf(r):
-            return _sort_key([r[i] for i in idx])
-
-    else:
-        kf = _sort_key
-    got.sort(key=kf)
-    want.sort(key=kf)
-    bad = [(g, w) for g, w in zip(got, want) if not all(values_close(x, y, rtol, atol) for x, y in zip(g, w))]
-    assert not bad, f"{len(bad)} rows differ, e.g. spark={bad[0][0]} duckdb={bad[0][1]}"
+    got, want = _sort(got, key), _sort(want, key)
+    for c in got.columns:
+        ok = _close(got[c], want[c], rtol, atol)
+        if not ok.all():
+            i = int(np.argmin(ok))
+            raise AssertionError(
+                f"column {c}: {int((~ok).sum())} rows differ, e.g. spark={got.iloc[i].to_dict()} duckdb={want.iloc[i].to_dict()}"
+            )
     return len(got)
