@@ -34,7 +34,7 @@ def buy_bars(
     """Buy bars per ``keys`` and bucket of ``seconds``.
 
     ``trades`` are usable buys with ``ms``, ``price``, ``amount``, ``quote_volume`` and
-    ``trade_id``. With ``unique_by`` (e.g. ``["symbol"]``), copies of a trade id within those
+    ``trade_id``; the mean price is over the buys that carry a price. With ``unique_by`` (e.g. ``["symbol"]``), copies of a trade id within those
     columns are removed in the same shuffle; a trade id fixes its time, so its copies share a
     bucket. Returns ``keys, bucket_ms, date, buys, rush, quote_volume, amount, price_sum,
     mean_price, max_price``; buckets without a buy are absent.
@@ -46,6 +46,7 @@ def buy_bars(
         df = df.dropDuplicates([*keys, *[c for c in unique_by if c not in keys], "bucket_ms", "trade_id"])
     per_ms = df.groupBy(*keys, "bucket_ms", "ms").agg(
         F.count(F.lit(1)).alias("n"),
+        F.count("price").alias("priced"),
         F.sum("price").alias("price_sum"),
         F.max("price").alias("max_price"),
         F.sum("quote_volume").alias("quote_volume"),
@@ -53,6 +54,7 @@ def buy_bars(
     )
     bars = per_ms.groupBy(*keys, "bucket_ms").agg(
         F.sum("n").alias("buys"),
+        F.sum("priced").alias("priced"),
         F.count_if(F.col("n") >= 2).alias("rush"),
         F.sum("quote_volume").alias("quote_volume"),
         F.sum("amount").alias("amount"),
@@ -67,7 +69,7 @@ def finish_bars(bars: DataFrame) -> DataFrame:
     return bars.withColumns(
         {
             "date": F.timestamp_millis("bucket_ms"),
-            "mean_price": F.col("price_sum") / F.col("buys"),
+            "mean_price": F.when(F.col("priced") > 0, F.col("price_sum") / F.col("priced")),
         }
     )
 
@@ -84,6 +86,7 @@ def roll_up(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
         .groupBy(*keys, "bucket_ms")
         .agg(
             F.sum("buys").alias("buys"),
+            F.sum("priced").alias("priced"),
             F.sum("rush").alias("rush"),
             F.sum("quote_volume").alias("quote_volume"),
             F.sum("amount").alias("amount"),
@@ -120,6 +123,7 @@ def densify(bars: DataFrame, keys: Sequence[str], seconds: int = 5) -> DataFrame
         F.when(own, F.col("quote_volume")).otherwise(F.lit(0.0)).alias("quote_volume"),
         F.when(own, F.col("amount")).otherwise(F.lit(0.0)).alias("amount"),
         F.when(own, F.col("price_sum")).otherwise(F.lit(0.0)).alias("price_sum"),
+        F.when(own, F.col("priced")).otherwise(zero_long).alias("priced"),
         F.when(own, F.col("mean_price")).alias("mean_price"),
         F.when(own, F.col("max_price")).alias("max_price"),
     )
