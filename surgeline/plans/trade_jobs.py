@@ -227,3 +227,15 @@ def price_envelope(spark: SparkSession, root: str) -> DataFrame:
     cursors = read_table(spark, root, "view_cursors")
     pairs = C.time_slice(cursors, symbol_trades(spark, root))
     return C.price_envelope(pairs)
+
+
+def sharpest_rush_jumps(spark: SparkSession, root: str, n: int = 30, k: int = 20) -> DataFrame:
+    """Which 5 s buckets show the sharpest jump in rush-order activity?
+
+    The offline features with a short ``n``-bar window over every stored file, and the ``k``
+    rows with the largest finite relative change in the rush-count deviation (a top-k report).
+    """
+    bars = file_buy_bars(spark, root, 5)
+    feats = FE.offline_features(bars, ["file_name"], OFFLINE.at(5, n))
+    finite = feats.where(F.abs(F.col("std_rush_order")) != float("inf"))
+    return finite.orderBy(F.col("std_rush_order").desc(), "file_name", "date").limit(k)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,13 +42,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, models, stream sinks and stream checkpoints live below it, so every
-    executor sees them and a lost executor never takes job state with it.
+    executor sees them and a lost executor never takes job state with it. A single-machine
+    (``local``) session without the setting gets a fresh folder of its own; any other
+    session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their outputs and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for their outputs and checkpoints"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="surgeline-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
