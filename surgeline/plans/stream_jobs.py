@@ -25,7 +25,9 @@ def trade_source(root: str) -> str:
 
 
 def _replay(spark: SparkSession, job: str, source: str, build, schema: StructType, out: str | None,
-            needs_marker: bool, max_files_per_trigger: int | None = None) -> DataFrame:
+            needs_marker: bool, max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Runs ``build`` over everything now in ``source``; with ``finish`` the input is declared
+    complete, so windows and state held back by the watermark are emitted too."""
     use_utc(spark)
     out = out or run_folder(spark, job)
     control = f"{out}/control" if needs_marker else None
@@ -34,7 +36,7 @@ def _replay(spark: SparkSession, job: str, source: str, build, schema: StructTyp
     sink = SIO.batch_sink(f"{out}/sink", lambda b, _: SIO.without_marker(b))
     writer = stream.writeStream.foreachBatch(sink).outputMode("append")
     SIO.run_until_drained(writer, f"{out}/checkpoint")
-    if needs_marker:
+    if needs_marker and finish:
         SIO.end_input(spark, control)
         SIO.run_until_drained(stream.writeStream.foreachBatch(sink).outputMode("append"), f"{out}/checkpoint")
     return SIO.read_batches(spark, f"{out}/sink", schema)
@@ -85,8 +87,9 @@ CANDLE_SCHEMA = _schema(
 )
 
 
-def bars_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _replay(spark, "stream_bars", source, L.stream_bars, BARS_SCHEMA, out, True, max_files_per_trigger)
+def bars_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
+                finish: bool = True) -> DataFrame:
+    return _replay(spark, "stream_bars", source, L.stream_bars, BARS_SCHEMA, out, True, max_files_per_trigger, finish)
 
 
 def stream_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -94,8 +97,10 @@ def stream_bars(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return bars_stream(spark, trade_source(root), out or run_folder(spark, "stream_bars"))
 
 
-def candles_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _replay(spark, "stream_candles", source, L.stream_candles, CANDLE_SCHEMA, out, True, max_files_per_trigger)
+def candles_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
+                   finish: bool = True) -> DataFrame:
+    return _replay(spark, "stream_candles", source, L.stream_candles, CANDLE_SCHEMA, out, True, max_files_per_trigger,
+                   finish)
 
 
 def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -103,9 +108,10 @@ def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> Da
     return candles_stream(spark, trade_source(root), out or run_folder(spark, "stream_candles"))
 
 
-def features_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def features_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
+                    finish: bool = True) -> DataFrame:
     return _replay(spark, "stream_features", source, L.stream_features, L.FEATURE_OUTPUT, out, True,
-                   max_files_per_trigger)
+                   max_files_per_trigger, finish)
 
 
 def stream_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

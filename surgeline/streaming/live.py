@@ -155,7 +155,11 @@ def _feature_updater(seconds: int, n: int, price_n: int, retention_ms: int):
     """The per-symbol state machine behind :func:`stream_features`.
 
     State: the last ``n`` dense bars, the forward-filled statistics of the last emitted bucket,
-    the open trades of buckets the watermark has not closed, and the latest event time.
+    the open trades of buckets the watermark has not closed, and the latest event time. Once a
+    symbol has been idle past the retention horizon, everything but the ``n``-bar tail and the
+    filled statistics is cleared and no timer is kept: the buckets after its last bar must
+    still be computed from that tail if the symbol trades again, so the tail is its whole
+    bounded footprint.
     """
     width = seconds * 1000
 
@@ -220,8 +224,10 @@ def _feature_updater(seconds: int, n: int, price_n: int, retention_ms: int):
                 rows = pd.DataFrame(feats, columns=MARKET_FEATURES)
                 rows.insert(0, "date", pd.to_datetime(grid, unit="ms"))
                 rows.insert(0, "symbol", symbol)
-        if state.hasTimedOut and (s["open"] is None or not len(s["open"])) and watermark > s["latest"] + retention_ms:
-            state.remove()
+        idle = (s["open"] is None or not len(s["open"])) and watermark > s["latest"] + retention_ms
+        if state.hasTimedOut and idle:
+            s["open"] = None
+            state.update((pickle.dumps(s),))
         else:
             pending = s["open"]
             if pending is not None and len(pending):
