@@ -163,3 +163,71 @@ def class_weights(train: DataFrame, by: Sequence[str] = ("resolution",)) -> Data
         (n / (2 * F.col("n_c"))).alias("balanced"),
         F.when(F.col("gt") == 1, F.when(neg > 0, neg / pos)).otherwise(F.lit(1.0)).alias("ratio"),
     )
+
+
+def nearest_minority(minority: DataFrame, by: Sequence[str], k: int = 5) -> DataFrame:
+    """Each minority row's ``k`` nearest other minority rows (Euclidean in ``z``) within its group.
+
+    Rows need ``_mid`` (a unique id) and ``z``. Only minority rows are paired, and there is
+    one labelled bucket per registered event, so the pairs grow with the event registry, not
+    with the trade or feature volume. Returns ``by, _mid, z, _nbrs`` (array of neighbour z).
+    """
+    by = list(by)
+    a = minority.select(*by, F.col("_mid").alias("_a"), F.col("z").alias("_za"))
+    b = minority.select(*by, F.col("_mid").alias("_b"), F.col("z").alias("_zb"))
+    pairs = a.join(b, by, "inner").where(F.col("_a") != F.col("_b"))
+    dist = F.aggregate(
+        F.zip_with("_za", "_zb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v
+    )
+    ranked = pairs.withColumn("_d", dist).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*by, "_a").orderBy("_d", "_b"))
+    )
+    near = ranked.where(F.col("_r") <= k).groupBy(*by, "_a").agg(
+        F.collect_list(F.struct("_r", "_zb")).alias("_n")
+    )
+    return near.select(
+        *by,
+        F.col("_a").alias("_mid"),
+        F.transform(F.array_sort("_n"), lambda s: s["_zb"]).alias("_nbrs"),
+    )
+
+
+def smote(train: DataFrame, by: Sequence[str] = ("resolution",), k: int = 5, seed: int = 42) -> DataFrame:
+    """Training rows plus synthetic pump rows until both classes are equally large per group.
+
+    Each synthetic row is ``a + u (b - a)``: ``a`` a random pump row, ``b`` one of its ``k``
+    nearest other pump rows (fewer when the group has fewer), ``u`` uniform in [0, 1]
+    (Chawla et al., 2002). Groups with fewer than two pump rows get none. Synthetic rows are
+    numbered with ``range`` over all groups at once, so generation spreads across tasks.
+    """
+    by = list(by)
+    spark = train.sparkSession
+    base = train.select(*by, "gt", F.lit(False).alias("synthetic"), "z")
+    minority = train.where(F.col("gt") == 1).select(*by, "z").withColumn("_mid", F.monotonically_increasing_id())
+    minority = minority.withColumn("_idx", F.row_number().over(Window.partitionBy(*by).orderBy("_mid")) - 1)
+    counts = train.groupBy(*by).agg(
+        F.count_if(F.col("gt") == 1).alias("_pos"), F.count_if(F.col("gt") == 0).alias("_neg")
+    ).where((F.col("_pos") >= 2) & (F.col("_neg") > F.col("_pos")))
+    need = counts.withColumn("_need", F.col("_neg") - F.col("_pos"))
+    cum = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+    need = need.withColumns({"_end": F.sum("_need").over(cum)}).withColumn("_start", F.col("_end") - F.col("_need"))
+    plan = need.select(*by, "_pos", "_start", "_end").collect()
+    if not plan:
+        return base
+    total = plan[-1]["_end"]
+    ranges = spark.createDataFrame([tuple(r) for r in plan], need.select(*by, "_pos", "_start", "_end").schema)
+    ids = spark.range(total).withColumnRenamed("id", "_sid")
+    draws = ids.join(F.broadcast(ranges), (F.col("_sid") >= F.col("_start")) & (F.col("_sid") < F.col("_end")))
+    draws = draws.withColumns(
+        {
+            "_idx": F.floor(F.rand(seed) * F.col("_pos")).cast("long"),
+            "_pick": F.rand(seed + 1),
+            "_u": F.rand(seed + 2),
+        }
+    )
+    near = nearest_minority(minority, by, k).join(minority.select(*by, "_mid", "_idx", "z"), [*by, "_mid"], "inner")
+    joined = draws.join(near, [*by, "_idx"], "inner")
+    b = F.element_at("_nbrs", (F.floor(F.col("_pick") * F.size("_nbrs")) + 1).cast("int"))
+    z = F.zip_with("z", b, lambda x, y: x + F.col("_u") * (y - x))
+    synthetic = joined.select(*by, F.lit(1).alias("gt"), F.lit(True).alias("synthetic"), z.alias("z"))
+    return base.unionByName(synthetic)

@@ -168,3 +168,35 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balanced and ratio class weights from training rows per resolution."""
     train = history(spark, root).where(SA.is_training(F.col("date")))
     return SA.class_weights(train).select("resolution", "gt", "n", "balanced", "ratio")
+
+
+def smote(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Training rows of each resolution plus synthetic pump rows until the classes balance."""
+    scaled, _ = standardized(history(spark, root))
+    train = scaled.where(SA.is_training(F.col("date")))
+    return SA.smote(train, ["resolution"], k, seed).select("resolution", "gt", "synthetic", "z")
+
+
+def pca_by_variance(spark: SparkSession, root: str, keep: float = 0.95, out: str | None = None) -> DataFrame:
+    """Per resolution, the fewest principal components explaining ``keep`` of training variance.
+
+    The projected train and test rows are written beside the result.
+    """
+    from surgeline.models.reduction import components_for_variance, project
+
+    scaled, _ = standardized(history(spark, root))
+    out = out or run_folder(spark, "pca_by_variance")
+    rows = []
+    for res in [r.resolution for r in scaled.select("resolution").distinct().orderBy("resolution").collect()]:
+        part = scaled.where(F.col("resolution") == res)
+        train = part.where(SA.is_training(F.col("date")))
+        if train.isEmpty():
+            continue
+        k, explained, model = components_for_variance(train, keep)
+        projected = project(part, train, model, k)
+        split = F.when(SA.is_training(F.col("date")), F.lit("train")).otherwise(F.lit("test"))
+        projected.select(*ROW_IDS, split.alias("split"), "pc").write.mode("overwrite").parquet(
+            f"{out}/projected/resolution={res}"
+        )
+        rows.append((res, k, float(explained), len(FEATURES)))
+    return spark.createDataFrame(rows, "resolution string, k int, explained double, total int")

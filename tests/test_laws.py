@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from surgeline.operators.sampling import is_training
 from surgeline.plans import history_jobs, model_jobs, score_jobs
 from surgeline.schemas import FEATURES
 from surgeline.sources.tables import read_table
@@ -81,3 +82,43 @@ def test_ranking_metrics_match_pairwise_auc(spark):
 
 def test_feature_list_order():
     assert FEATURES[:3] == ["std_rush_order", "avg_rush_order", "std_trades"] and len(FEATURES) == 12
+
+
+def test_smote_balances_and_stays_on_neighbour_segments(spark):
+    root = data_root("sf0.01")
+    out = history_jobs.smote(spark, root, k=5, seed=3).toPandas()
+    scaled, _ = history_jobs.standardized(history_jobs.history(spark, root))
+    train = scaled.where(is_training(F.col("date"))).toPandas()
+    for res, g in out.groupby("resolution"):
+        real = g[~g.synthetic]
+        assert (g.gt == 1).sum() == (g.gt == 0).sum() or (real.gt == 1).sum() < 2
+        pumps = np.array([np.array(z) for z in train[(train.resolution == res) & (train["gt"] == 1)].z])
+        for z in g[g.synthetic].z:
+            z = np.array(z)
+            ok = False
+            for i, a in enumerate(pumps):
+                d = np.sqrt(((pumps - a) ** 2).sum(axis=1))
+                d[i] = np.inf
+                for j in np.argsort(d, kind="stable")[: min(5, len(pumps) - 1)]:
+                    seg = pumps[j] - a
+                    u = float(np.dot(z - a, seg) / np.dot(seg, seg)) if np.dot(seg, seg) > 0 else 0.0
+                    if -1e-9 <= u <= 1 + 1e-9 and np.allclose(a + u * seg, z, atol=1e-9):
+                        ok = True
+                        break
+                if ok:
+                    break
+            assert ok
+
+
+def test_pca_matches_numpy(spark):
+    root = data_root("sf0.01")
+    got = {r.resolution: r for r in history_jobs.pca_by_variance(spark, root).collect()}
+    scaled, _ = history_jobs.standardized(history_jobs.history(spark, root))
+    train = scaled.where(is_training(F.col("date"))).toPandas()
+    for res, g in train.groupby("resolution"):
+        z = np.array([np.array(v) for v in g.z])
+        eig = np.sort(np.linalg.eigvalsh(np.cov(z, rowvar=False)))[::-1]
+        share = np.cumsum(eig / eig.sum())
+        k = int(np.argmax(share >= 0.95 - 1e-12)) + 1
+        assert got[res].k == k and math.isclose(got[res].explained, share[k - 1], rel_tol=1e-9)
+        assert got[res].total == 12
