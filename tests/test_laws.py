@@ -91,7 +91,7 @@ def test_smote_balances_and_stays_on_neighbour_segments(spark):
     train = scaled.where(is_training(F.col("date"))).toPandas()
     for res, g in out.groupby("resolution"):
         real = g[~g.synthetic]
-        assert (g.gt == 1).sum() == (g.gt == 0).sum() or (real.gt == 1).sum() < 2
+        assert (g["gt"] == 1).sum() == (g["gt"] == 0).sum() or (real["gt"] == 1).sum() < 2
         pumps = np.array([np.array(z) for z in train[(train.resolution == res) & (train["gt"] == 1)].z])
         for z in g[g.synthetic].z:
             z = np.array(z)
