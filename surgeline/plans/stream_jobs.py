@@ -117,3 +117,34 @@ def features_stream(spark: SparkSession, source: str, out: str, max_files_per_tr
 def stream_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live-profile features per symbol and closed 5 s bucket, from per-symbol state."""
     return features_stream(spark, trade_source(root), out or run_folder(spark, "stream_features"))
+
+
+def alerts_stream(spark: SparkSession, source: str, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs the live detector over the trade stream; returns every symbol's latest status."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from surgeline.plans import model_jobs
+
+    use_utc(spark)
+    model_root = f"{out}/detectors"
+    model_jobs.fit_detectors(spark, root, model_root)
+    models = model_jobs.saved_detectors(spark, model_root)
+    raw = SIO.trade_stream(spark, source, None, max_files_per_trigger)
+    step = L.alert_batch(f"{out}/buffer", f"{out}/alerts", models, model_jobs.detection_statuses)
+    SIO.run_until_drained(raw.writeStream.foreachBatch(step), f"{out}/checkpoint")
+    SIO.ensure_folder(spark, f"{out}/alerts")
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
+    newest = Window.partitionBy("symbol", "resolution").orderBy(F.col("batch_id").desc())
+    return alerts.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
+
+
+ALERT_SCHEMA = _schema(
+    ("symbol", StringType()), ("resolution", StringType()), ("status", StringType()), ("prob", DoubleType()),
+    ("batch_id", LongType()),
+)
+
+
+def live_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gate, featurize and score every symbol's live trades at 5 and 25 s; latest status per symbol."""
+    return alerts_stream(spark, trade_source(root), root, out or run_folder(spark, "live_alerts"))

@@ -258,3 +258,37 @@ def stream_features(raw: DataFrame, seconds: int = 5, n: int = 700, price_n: int
     return buys.groupBy("symbol").applyInPandasWithState(
         updater, FEATURE_OUTPUT, FEATURE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+def alert_batch(buffer: str, alerts: str, models: dict, detect):
+    """``foreachBatch`` step of the live detector.
+
+    New usable trades (one per symbol and trade id) are appended to the ``buffer`` table; the
+    symbols the batch touched are then re-evaluated over their buffered trades with
+    ``detect(trades, models)`` and their statuses appended to ``alerts`` with the batch id.
+    Both writes are skipped when a restart replays a committed batch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from surgeline.streaming.io import _fs, ensure_folder, without_marker
+
+        spark = batch.sparkSession
+        done, fs = _fs(spark, f"{alerts}/batch_id={batch_id}/_SUCCESS")
+        if fs.exists(done):
+            return
+        fresh = TR.unique_trades(without_marker(batch), per=["symbol"]).persist()
+        symbols = fresh.select("symbol").distinct()
+        ensure_folder(spark, buffer)
+        schema = StructType(
+            [StructField(f.name, f.dataType) for f in fresh.schema.fields] + [StructField("batch_id", LongType())]
+        )
+        stored = spark.read.schema(schema).parquet(buffer).where(F.col("batch_id") != batch_id).drop("batch_id")
+        new = fresh.join(stored.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
+        new.write.mode("overwrite").parquet(f"{buffer}/batch_id={batch_id}")
+        held = spark.read.schema(schema).parquet(buffer).drop("batch_id").join(F.broadcast(symbols), "symbol", "left_semi")
+        detect(held, models).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{alerts}/batch_id={batch_id}"
+        )
+        fresh.unpersist()
+
+    return write
