@@ -23,3 +23,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(trade_jobs.rush_orders(spark, data_root("sf0.001")))
     assert "PushedFilters: [IsNotNull(timestamp)" in plan or "PushedFilters" in plan
     assert "btc_volume" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_interval_joins_are_equi_joins(spark):
+    from surgeline.plans import replay_jobs
+
+    root = data_root("sf0.001")
+    for df in (
+        trade_jobs.time_slice(spark, root),
+        replay_jobs.window_midpoint(spark, root),
+        replay_jobs.annotations_in_window(spark, root),
+    ):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
