@@ -122,3 +122,16 @@ def test_pca_matches_numpy(spark):
         k = int(np.argmax(share >= 0.95 - 1e-12)) + 1
         assert got[res].k == k and math.isclose(got[res].explained, share[k - 1], rel_tol=1e-9)
         assert got[res].total == 12
+
+
+def test_ingest_accounts_for_every_raw_row(spark):
+    from surgeline.sources import trades as TR
+
+    raw = read_table(spark, data_root("odd"), "trades")
+    stored, quarantine = TR.ingest(raw)
+    reasons = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    assert set(reasons) <= {"bad_file_name", "null_timestamp", "null_price", "null_amount", "null_side", "bad_side"}
+    good = raw.where(TR.usable())
+    assert quarantine.count() == raw.count() - good.count()
+    assert stored.count() == good.dropDuplicates(["file_name", "trade_id"]).count()
+    assert stored.where(F.col("side").isin("buy", "sell")).count() == stored.count()
