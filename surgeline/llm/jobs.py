@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.llm import contamination, mixing, quality, repeats, simhash
+from surgeline.llm import chat, contamination, mixing, nearest, quality, repeats, simhash, warc
+from surgeline.llm.rows import stored
+from surgeline.session import run_folder
 from surgeline.sources.tables import table_path
 
 
@@ -51,3 +53,21 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         "kept_sha256",
     )
+
+
+def format_and_read_back(turns: DataFrame) -> DataFrame:
+    """Chat turns formatted as training examples and stored, then what the stored examples say."""
+    return chat.read_back(stored(chat.format_conversations(turns), "chat_examples"))
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors closest to every fiftieth vector by inner product, components in 1/256."""
+    vectors = nearest.quantized(_table(spark, root, "embeddings"))
+    return nearest.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC archives, equal payloads once, and what the archives say of each page."""
+    path = f"{run_folder(spark, 'llm')}/warc"
+    warc.write_warc(_table(spark, root, "pages"), path)
+    return warc.read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
