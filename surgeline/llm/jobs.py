@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.llm import chat, contamination, mixing, nearest, quality, repeats, simhash, warc
+from surgeline.llm import chat, contamination, language_model, licences, mixing, nearest, quality, repeats, simhash, warc
 from surgeline.llm.rows import stored
 from surgeline.session import run_folder
 from surgeline.sources.tables import table_path
@@ -71,3 +71,16 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'llm')}/warc"
     warc.write_warc(_table(spark, root, "pages"), path)
     return warc.read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of every document under a language model that learns from nine tenths of them."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(_held_out(10), F.lit(False))
+    scored = language_model.score_texts(docs, learn_from=docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs of all documents that state a licence, with its family."""
+    return licences.find_licences(_table(spark, root, "documents"))
