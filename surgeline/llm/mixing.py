@@ -108,7 +108,9 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
     batch = 1 << 14
     batches = quotas.withColumn("batch", F.explode(F.sequence(F.lit(0), F.floor((F.col("quota") - 1) / batch))))
     last = F.least(F.col("quota"), (F.col("batch") + 1) * batch) - 1
-    turns = batches.repartition("number", "batch").withColumn("turn", F.explode(F.sequence(F.col("batch") * batch, last)))
+    # few rows here, very many below: the number keeps Spark from putting them into one task
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = batches.repartition(tasks, "number", "batch").withColumn("turn", F.explode(F.sequence(F.col("batch") * batch, last)))
     own = F.xxhash64(F.lit(seed), "number", F.floor(F.col("turn") / F.col("blocks")))
     return turns.select(
         "number",
@@ -129,6 +131,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, block_words: int = 128, shard_
     targets = source_targets(documents.groupBy("source").agg(F.sum("size").alias("source_size")), share)
     targets = stored(targets, "source_targets").withColumnRenamed("source", "target_source")
     documents = documents.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
+    # the slots grow with the corpus, which their plan doesn't show: without a hint they are broadcast
     slots = draw_slots(targets, block_words, shard_slots, seed)
     end = F.col("start") + F.col("size")
     spans = documents.where("size > 0").select(
@@ -138,7 +141,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, block_words: int = 128, shard_
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     until = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
     spans = spans.select("number", "start", "block", first.alias("first_word"), (until - first).alias("words"))
-    return documents, slots.join(spans, ["number", "block"]).select("shard", "slot", "number", "start", "first_word", "words")
+    return documents, slots.hint("merge").join(spans, ["number", "block"]).select("shard", "slot", "number", "start", "first_word", "words")
 
 
 def mixed_words(docs: DataFrame, **options) -> DataFrame:
