@@ -245,8 +245,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, sorted_limit: int = 50
     counts = found.groupBy("key").agg(
         F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")
     )
+    # stored, so that the join below reads both sides from shuffles and splits anchors that are everywhere
+    counts = stored(counts.where("n > 1"), "shared_anchors")
     shared = stored(
-        found.join(counts.where("n > 1"), "key").withColumn("varied", F.expr("least < most")).drop("n", "least", "most"),
+        found.join(counts, "key").withColumn("varied", F.expr("least < most")).drop("n", "least", "most"),
         "shared_stretches",
     )
     whole = F.struct(F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end")).alias("span")
