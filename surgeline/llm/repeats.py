@@ -63,23 +63,34 @@ def _signed(h: int) -> int:
 
 
 def _list_stretches(min_bytes: int):
+    """One row for each different stretch of a text, with its number of ``copies`` there.
+
+    Copies within a text repeat by themselves. Their bytes are listed in rows without a key, joined
+    where they touch: periodic text, which has a stretch in every period, so gives a few rows.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, first, last, anchor, key, whole = [], [], [], [], [], []
+            rows: list[tuple] = []
             for i, text in enumerate(batch.column("bytes")):
-                text = text.as_py()
+                text, places = text.as_py(), {}
                 for s, e, a in stretches(text, min_bytes):
-                    row.append(i)
-                    first.append(s)
-                    last.append(e)
-                    anchor.append(a)
-                    key.append(_signed(xxh64_intdigest(text[a : a + ANCHOR])))
-                    whole.append(_signed(xxh64_intdigest(text[s : e + min_bytes], a - s)))
-            if row:
+                    key = _signed(xxh64_intdigest(text[a : a + ANCHOR])), _signed(xxh64_intdigest(text[s : e + min_bytes], a - s))
+                    places.setdefault(key, []).append((s, e, a))
+                rows += [(i, *at[0], *key, len(at)) for key, at in places.items()]
+                again = sorted((s, e) for at in places.values() if len(at) > 1 for s, e, _ in at)
+                while again:
+                    first, last = again[0]
+                    n = next((n for n, (s, e) in enumerate(again) if n and s > again[n - 1][1] + min_bytes), len(again))
+                    last = again[n - 1][1]
+                    rows.append((i, first, last, None, None, None, n))
+                    again = again[n:]
+            if rows:
+                row, *columns = zip(*rows)
                 ids = batch.select(ROW_KEY).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*ids.columns, *[pa.array(c, pa.int64()) for c in (first, last, anchor, key, whole)]],
-                    [*ROW_KEY, "first", "last", "anchor", "key", "whole"],
+                    [*ids.columns, *[pa.array(c, pa.int64()) for c in columns]],
+                    [*ROW_KEY, "first", "last", "anchor", "key", "whole", "copies"],
                 )
 
     return run
@@ -238,12 +249,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, sorted_limit: int = 50
     found = stored(
         rows.mapInArrow(
             _list_stretches(min_bytes),
-            f"doc_id {id_type}, text_key long, first long, last long, anchor long, key long, whole long",
+            f"doc_id {id_type}, text_key long, first long, last long, anchor long, key long, whole long, copies long",
         ),
         "stretches",
     )
-    counts = found.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")
+    counts = found.where("key is not null").groupBy("key").agg(
+        F.sum("copies").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")
     )
     # stored, so that the join below reads both sides from shuffles and splits anchors that are everywhere
     counts = stored(counts.where("n > 1"), "shared_anchors")
@@ -255,7 +266,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, sorted_limit: int = 50
     varied = (
         shared.where("varied")
         .groupBy("key", "whole")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "first", "last", "anchor")).alias("at"))
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "first", "last", "anchor")).alias("at"))
     )
     chosen = varied.groupBy(F.col("at.doc_id").alias("doc_id"), F.col("at.text_key").alias("text_key")).agg(
         F.collect_list(F.struct("key", "whole", "at.first", "at.last", "at.anchor")).alias("chosen")
@@ -280,7 +291,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, sorted_limit: int = 50
         .select(*ROW_KEY, F.expr("struct(anchor - left as start, anchor + right as end)").alias("span"))
     )
     copies = shared.where("varied").join(varied.where("copies > 1").select("key", "whole"), ["key", "whole"])
-    spans = shared.where("not varied").select(*ROW_KEY, whole).unionByName(copies.select(*ROW_KEY, whole)).unionByName(parts)
+    spans = found.where("key is null").select(*ROW_KEY, whole)
+    for more in (shared.where("not varied").select(*ROW_KEY, whole), copies.select(*ROW_KEY, whole), parts):
+        spans = spans.unionByName(more)
     return spans.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans"))
 
 
