@@ -21,7 +21,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.llm.rows import stored
@@ -81,8 +81,12 @@ class Vocabulary:
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     """Reads lists of bounded length from the counts: the most frequent words, and totals for each ending of two bytes."""
-    listed = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    words, n = listed.column("word").to_pylist(), listed.column("n").to_numpy()
+    # the lowest count that few enough words reach: sorting all words for it would bring them to one task
+    above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counts.groupBy("n").count().withColumn("words", F.sum("count").over(above))
+    least = reached.where(F.col("words") <= KNOWN_WORDS).agg(F.min("n")).first()[0] or 0
+    listed = sorted(counts.where((F.col("n") >= least) & (F.lit(least) > 0)).collect(), key=lambda r: (-r["n"], r["word"]))
+    words, n = [bytes(r["word"]) for r in listed], np.array([r["n"] for r in listed], dtype=np.int64)
     own = [w for w in words if w != END][:WORD_UNITS]
     frequent = counts.sparkSession.createDataFrame([(w,) for w in [END, *own]], "word binary")
     ending = F.substring("word", -2, 2).alias("ending")
