@@ -1,8 +1,7 @@
 """Streaming jobs run over the trade table as a bounded replay.
 
 Each job reads the trade table as a file stream, runs to the end of what is there
-(``availableNow``), publishes the end-of-input marker when its operators hold windows or
-state back, and returns the committed sink. Checkpoints and sinks live in a run folder under
+(``availableNow``) and returns the committed sink, corrected rows in their last version. Checkpoints and sinks live in a run folder under
 the shared root, so a rerun with the same folder resumes instead of repeating work.
 """
 
@@ -11,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from surgeline.schemas import STORED_TRADES
+from surgeline.operators.profiles import LIVE
+from surgeline.schemas import MARKET_FEATURES, STORED_TRADES
 from surgeline.session import run_folder, use_utc
 from surgeline.sources.tables import table_path
 from surgeline.streaming import io as SIO
@@ -24,28 +24,21 @@ def trade_source(root: str) -> str:
     return path[: -len(".parquet")] + "[.]parquet"
 
 
-def _replay(spark: SparkSession, job: str, source: str, build, schema: StructType, out: str | None,
-            needs_marker: bool, max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
-    """Runs ``build`` over everything now in ``source``; with ``finish`` the input is declared
-    complete, so windows and state held back by the watermark are emitted too."""
+def _corrected(spark: SparkSession, source: str, out: str, step, schema: StructType, keys: list[str],
+               max_files_per_trigger: int | None) -> DataFrame:
+    """Runs ``step`` on every new micro-batch of ``source``; the newest version of each row it ever wrote."""
     use_utc(spark)
-    out = out or run_folder(spark, job)
-    control = f"{out}/control" if needs_marker else None
-    raw = SIO.trade_stream(spark, source, control, max_files_per_trigger)
-    stream = build(raw)
-    sink = SIO.batch_sink(f"{out}/sink", lambda b, _: SIO.without_marker(b))
-    writer = stream.writeStream.foreachBatch(sink).outputMode("append")
-    SIO.run_until_drained(writer, f"{out}/checkpoint")
-    if needs_marker and finish:
-        SIO.end_input(spark, control)
-        SIO.run_until_drained(stream.writeStream.foreachBatch(sink).outputMode("append"), f"{out}/checkpoint")
-    return SIO.read_batches(spark, f"{out}/sink", schema)
+    SIO.ensure_folder(spark, f"{out}/sink")
+    raw = SIO.trade_stream(spark, source, max_files_per_trigger)
+    SIO.run_until_drained(raw.writeStream.foreachBatch(SIO.batch_sink(f"{out}/sink", step)), f"{out}/checkpoint")
+    versions = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(f"{out}/sink")
+    return L.newest(versions, keys).select(*schema.fieldNames())
 
 
 def ingest_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous ingest into ``out/trades``: each trade once per file, across batches and restarts."""
     use_utc(spark)
-    raw = SIO.trade_stream(spark, source, None, max_files_per_trigger)
+    raw = SIO.trade_stream(spark, source, max_files_per_trigger)
     writer = raw.writeStream.foreachBatch(L.ingest_batch(f"{out}/trades"))
     SIO.run_until_drained(writer, f"{out}/checkpoint")
     return SIO.read_batches(spark, f"{out}/trades", STORED_TRADES)
@@ -56,8 +49,6 @@ def stream_trade_ingest(spark: SparkSession, root: str, out: str | None = None)
     return ingest_stream(spark, trade_source(root), out or run_folder(spark, "stream_trade_ingest"))
 
 
-
-
 def _schema(*fields: tuple) -> StructType:
     return StructType([StructField(name, dtype) for name, dtype in fields])
 
@@ -69,7 +60,10 @@ DEDUPE_SCHEMA = _schema(
 
 
 def dedupe_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _replay(spark, "stream_dedupe", source, L.live_dedupe, DEDUPE_SCHEMA, out, False, max_files_per_trigger)
+    use_utc(spark)
+    stream = L.live_dedupe(SIO.trade_stream(spark, source, max_files_per_trigger))
+    SIO.run_until_drained(stream.writeStream.foreachBatch(SIO.batch_sink(f"{out}/sink")), f"{out}/checkpoint")
+    return SIO.read_batches(spark, f"{out}/sink", DEDUPE_SCHEMA)
 
 
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -87,9 +81,9 @@ CANDLE_SCHEMA = _schema(
 )
 
 
-def bars_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
-                finish: bool = True) -> DataFrame:
-    return _replay(spark, "stream_bars", source, L.stream_bars, BARS_SCHEMA, out, True, max_files_per_trigger, finish)
+def bars_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    step = L.bars_step(f"{out}/trades")
+    return _corrected(spark, source, out, step, BARS_SCHEMA, ["symbol", "date"], max_files_per_trigger)
 
 
 def stream_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -97,10 +91,9 @@ def stream_bars(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return bars_stream(spark, trade_source(root), out or run_folder(spark, "stream_bars"))
 
 
-def candles_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
-                   finish: bool = True) -> DataFrame:
-    return _replay(spark, "stream_candles", source, L.stream_candles, CANDLE_SCHEMA, out, True, max_files_per_trigger,
-                   finish)
+def candles_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    step = L.candles_step(f"{out}/trades")
+    return _corrected(spark, source, out, step, CANDLE_SCHEMA, ["symbol", "minute"], max_files_per_trigger)
 
 
 def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -108,10 +101,12 @@ def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> Da
     return candles_stream(spark, trade_source(root), out or run_folder(spark, "stream_candles"))
 
 
-def features_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
-                    finish: bool = True) -> DataFrame:
-    return _replay(spark, "stream_features", source, L.stream_features, L.FEATURE_OUTPUT, out, True,
-                   max_files_per_trigger, finish)
+FEATURE_SCHEMA = _schema(("symbol", StringType()), ("date", TimestampType()), *[(f, DoubleType()) for f in MARKET_FEATURES])
+
+
+def features_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    step = L.features_step(out, LIVE)
+    return _corrected(spark, source, out, step, FEATURE_SCHEMA, ["symbol", "date"], max_files_per_trigger)
 
 
 def stream_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -130,7 +125,7 @@ def alerts_stream(spark: SparkSession, source: str, root: str, out: str, max_fil
     model_root = f"{out}/detectors"
     model_jobs.fit_detectors(spark, root, model_root)
     models = model_jobs.saved_detectors(spark, model_root)
-    raw = SIO.trade_stream(spark, source, None, max_files_per_trigger)
+    raw = SIO.trade_stream(spark, source, max_files_per_trigger)
     step = L.alert_batch(f"{out}/buffer", f"{out}/alerts", models, model_jobs.detection_statuses)
     SIO.run_until_drained(raw.writeStream.foreachBatch(step), f"{out}/checkpoint")
     SIO.ensure_folder(spark, f"{out}/alerts")

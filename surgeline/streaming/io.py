@@ -1,39 +1,18 @@
-"""Trade streams, an end-of-input marker for bounded replays, and an exactly-once batch sink.
-
-A bounded replay (a landing folder that will not grow) ends with one *marker* trade of a
-reserved symbol, stamped far in the future. It moves the event-time watermark past every
-real bucket, so windows and per-symbol state still held back are emitted, and the sink drops
-the marker's own rows. Nothing else is special about the marker; a live stream never
-receives one.
-"""
+"""Trade streams and an exactly-once batch sink."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surgeline.schemas import TRADES
 
-MARKER_SYMBOL = "\u0000end-of-input"
-MARKER_MS = 7_258_118_400_000  # 2200-01-01, after any real trade and within pandas timestamps
-
 
-def trade_stream(spark: SparkSession, path: str, control: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trade rows arriving as parquet files under ``path`` (a folder or glob).
-
-    With ``control``, marker files written there by :func:`end_input` join the stream.
-    """
+def trade_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw trade rows arriving as parquet files under ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(TRADES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(path)
-    if control is not None:
-        ensure_folder(spark, control)
-        stream = stream.unionByName(spark.readStream.schema(TRADES).parquet(control))
-    return stream
+    return reader.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,25 +27,6 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(p)
 
 
-def end_input(spark: SparkSession, control: str) -> None:
-    """Publishes one marker trade into ``control`` (written aside, then moved in whole)."""
-    staging = f"{control}_staging/{uuid.uuid4().hex}"
-    marker = spark.createDataFrame(
-        [(0, MARKER_SYMBOL, MARKER_SYMBOL, MARKER_MS, "end", "buy", 0.0, 0.0, 0.0)], TRADES
-    )
-    marker.coalesce(1).write.parquet(staging)
-    src, fs = _fs(spark, staging)
-    dst, _ = _fs(spark, control)
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if name.endswith(".parquet"):
-            fs.rename(status.getPath(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, f"end-{uuid.uuid4().hex}.parquet"))
-
-
-def without_marker(df: DataFrame, column: str = "symbol") -> DataFrame:
-    return df.where(F.col(column) != MARKER_SYMBOL)
-
-
 def batch_sink(path: str, transform=None):
     """A ``foreachBatch`` function writing batch ``i`` to ``<path>/batch_id=<i>`` exactly once.
 

@@ -5,28 +5,25 @@
   for the episodes a batch touches.
 * :func:`live_dedupe` -- drops rows seen again under the live key (symbol, time, price,
   amount) with Spark's state store.
-* :func:`stream_bars` / :func:`stream_candles` -- event-time tumbling aggregates emitted once
-  the watermark closes them.
-* :func:`stream_features` -- rolling live-profile features from bounded per-symbol state.
+* :func:`bars_step`, :func:`candles_step`, :func:`features_step` -- what a micro-batch changes: whole
+  windows, computed from all of their trades so far. A late trade so gives a corrected version
+  of rows that were emitted before, and :func:`newest` keeps the last version of each.
 """
 
 from __future__ import annotations
 
-import pickle
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from surgeline.functions.scalars import relative_change
+from surgeline.operators.bars import bucket_ms, buy_bars, densify, ohlcv
+from surgeline.operators.features import rolling_statistics
+from surgeline.operators.profiles import FeatureProfile
+from surgeline.operators.rolling import forward_filled, series_window
 from surgeline.schemas import MARKET_FEATURES
 from surgeline.sources import trades as TR
 
-DEFAULT_DELAY = "10 minutes"
-
-
 def usable_stream(raw: DataFrame) -> DataFrame:
     """Usable trades with ``ms``, ``time`` and ``quote_volume`` (no copies removed yet)."""
     return TR.usable_trades(raw)
@@ -56,8 +53,9 @@ def ingest_batch(table: str):
             .select("file_name", "trade_id")
         )
         fresh = stored.join(seen, ["file_name", "trade_id"], "left_anti")
-        fresh.write.mode("overwrite").parquet(target)
+        # the trades go last: they mark the batch as done
         quarantine.write.mode("overwrite").parquet(f"{table}_quarantine/batch_id={batch_id}")
+        fresh.write.mode("overwrite").parquet(target)
         stored.unpersist()
 
     return write
@@ -77,187 +75,127 @@ def live_dedupe(raw: DataFrame, delay: str | None = None) -> DataFrame:
     )
 
 
-def _unique_usable(raw: DataFrame, delay: str) -> DataFrame:
-    """Usable trades under an event-time watermark, one per (symbol, trade id) within it."""
-    df = TR.typed(TR.clean_numbers(raw)).withWatermark("time", delay)
-    df = df.where(TR.usable())
-    return df.dropDuplicatesWithinWatermark(["symbol", "trade_id"])
+WINDOWED_TRADES = StructType(
+    [StructField(n, t) for n, t in (
+        ("symbol", StringType()), ("trade_id", LongType()), ("ms", LongType()), ("side", StringType()), ("price", DoubleType()),
+        ("amount", DoubleType()), ("quote_volume", DoubleType()), ("batch_id", LongType()), ("day", DateType()),
+    )]
+)
 
 
-def stream_bars(raw: DataFrame, seconds: int = 5, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Tumbling buy bars with rush counts: per-millisecond buy counts feed per-bucket bars.
+def touched_windows(batch: DataFrame, batch_id: int, store: str, seconds: int) -> DataFrame:
+    """All trades so far, one per symbol and trade id, of the windows that a micro-batch adds to.
 
-    Both aggregations are event-time windows chained in append mode, so each bar is emitted
-    once, when the watermark passes its end.
+    The batch's trades are stored by day first, so a window is complete however late a trade
+    comes, and only the days in the batch are read back.
     """
-    width = f"{seconds} seconds"
-    buys = _unique_usable(raw, delay).where(F.col("side") == "buy")
-    per_ms = buys.groupBy(F.window("time", width), "symbol", "ms").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("price").alias("price_sum"),
-        F.max("price").alias("max_price"),
-        F.sum("quote_volume").alias("quote_volume"),
-        F.sum("amount").alias("amount"),
-    )
-    bars = per_ms.groupBy(F.window(F.window_time("window"), width), "symbol").agg(
-        F.sum("n").alias("buys"),
-        F.count_if(F.col("n") >= 2).alias("rush"),
-        F.sum("quote_volume").alias("quote_volume"),
-        F.sum("amount").alias("amount"),
-        F.sum("price_sum").alias("_price_sum"),
-        F.max("max_price").alias("max_price"),
-    )
-    return bars.select(
-        "symbol",
-        F.col("window.start").alias("date"),
-        "buys",
-        "rush",
-        "quote_volume",
-        "amount",
-        (F.col("_price_sum") / F.col("buys")).alias("mean_price"),
-        "max_price",
-    )
+    spark = batch.sparkSession
+    columns = [c for c in WINDOWED_TRADES.fieldNames() if c not in ("batch_id", "day")]
+    fresh = TR.unique_trades(batch).select(*columns, F.to_date("time").alias("day"))
+    fresh.write.mode("overwrite").partitionBy("day").parquet(f"{store}/batch_id={batch_id}")
+    held = spark.read.schema(WINDOWED_TRADES).parquet(store).withColumn("bucket_ms", bucket_ms("ms", seconds * 1000))
+    new = held.where(F.col("batch_id") == batch_id)
+    days = [r["day"] for r in new.select("day").distinct().collect()]
+    windows = new.select("symbol", "bucket_ms").distinct()
+    held = held.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+    return held.join(windows, ["symbol", "bucket_ms"], "left_semi").dropDuplicates(["symbol", "trade_id"])
 
 
-def stream_candles(raw: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """One-minute candles over both sides, emitted when the watermark closes the minute."""
-    trades = _unique_usable(raw, delay)
-    order = F.struct(F.col("ms"), F.col("trade_id"))
-    candles = trades.groupBy(F.window("time", "1 minute"), "symbol").agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("quote_volume").alias("volume"),
-        F.count(F.lit(1)).alias("trades"),
-    )
-    return candles.select(
-        "symbol", F.col("window.start").alias("minute"), "open", "high", "low", "close", "volume", "trades"
-    )
+def bars_step(store: str, seconds: int = 5):
+    """Buy bars with rush counts of every window that a batch touches, in their newest version."""
+
+    def bars(batch: DataFrame, batch_id: int) -> DataFrame:
+        trades = touched_windows(batch, batch_id, store, seconds)
+        return buy_bars(trades.where(F.col("side") == "buy"), ["symbol"], seconds)
+
+    return bars
+
+
+def candles_step(store: str):
+    """One-minute candles of every minute that a batch touches, in their newest version."""
+
+    def candles(batch: DataFrame, batch_id: int) -> DataFrame:
+        return ohlcv(touched_windows(batch, batch_id, store, 60), ["symbol"], 60, fill_gaps=False)
+
+    return candles
 
 
-FEATURE_OUTPUT = StructType(
+def newest(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The version of each row that the last batch wrote."""
+    order = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return versions.withColumn("_version", F.row_number().over(order)).where(F.col("_version") == 1).drop("_version")
+
+
+_LONGS = ("bucket_ms", "buys", "rush", "priced", "batch_id")
+_DOUBLES = ("quote_volume", "amount", "price_sum", "mean_price", "max_price")
+BAR_VERSIONS = StructType(
+    [StructField("symbol", StringType()), *[StructField(c, LongType()) for c in _LONGS], *[StructField(c, DoubleType()) for c in _DOUBLES]]
+)
+#: Where a symbol's features stand after a batch: what later batches go on from.
+FEATURE_STATE = StructType(
+    [StructField(c, LongType()) for c in ("changed_ms", "first_ms", "last_ms")] + [StructField(f, DoubleType()) for f in MARKET_FEATURES]
+)
+FEATURE_VERSIONS = StructType(
     [StructField("symbol", StringType()), StructField("date", TimestampType())]
     + [StructField(f, DoubleType()) for f in MARKET_FEATURES]
+    + [StructField("state", FEATURE_STATE), StructField("batch_id", LongType())]
 )
-FEATURE_STATE = StructType([StructField("blob", BinaryType())])
 
 
-def _rel(s: np.ndarray, prev: np.ndarray) -> np.ndarray:
-    with np.errstate(divide="ignore", invalid="ignore"):
-        out = s / prev - 1.0
-    out = np.where((prev == 0) & (s > 0), np.inf, out)
-    out = np.where((prev == 0) & ~(s > 0), np.nan, out)
-    return np.where(np.isnan(s) | np.isnan(prev), np.nan, out)
+def _resume_from(states: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per changed symbol the newest state from before its first change (null: start over).
 
+    A state is void once a later batch has changed a bar that it covers.
+    """
+    later = Window.partitionBy("symbol").orderBy(F.col("batch_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    past = states.select("symbol", "batch_id", "state").withColumn("_voided_ms", F.min("state.changed_ms").over(later))
+    past = past.join(changed, "symbol").where(
+        F.col("state.last_ms") < F.least(F.coalesce("_voided_ms", "changed_ms"), F.col("changed_ms"))
+    )
+    return changed.join(past.groupBy("symbol").agg(F.max_by("state", "state.last_ms").alias("from")), "symbol", "left")
 
-def _feature_updater(seconds: int, n: int, price_n: int, retention_ms: int):
-    """The per-symbol state machine behind :func:`stream_features`.
 
-    State: the last ``n`` dense bars, the forward-filled statistics of the last emitted bucket,
-    the open trades of buckets the watermark has not closed, and the latest event time. Once a
-    symbol has been idle past the retention horizon, everything but the ``n``-bar tail and the
-    filled statistics is cleared and no timer is kept: the buckets after its last bar must
-    still be computed from that tail if the symbol trades again, so the tail is its whole
-    bounded footprint.
-    """
-    width = seconds * 1000
-
-    def stats(frame: pd.DataFrame) -> pd.DataFrame:
-        long_ = {"min_periods": n}
-        short = {"min_periods": price_n}
-        out = pd.DataFrame(index=frame.index)
-        out["std_rush_order"] = frame.rush.rolling(n, **long_).std()
-        out["avg_rush_order"] = frame.rush.rolling(n, **long_).mean()
-        out["std_trades"] = frame.buys.rolling(n, **long_).std()
-        out["std_volume"] = frame.volume.rolling(n, **long_).std()
-        out["avg_volume"] = frame.volume.rolling(n, **long_).mean()
-        out["std_price"] = frame.mean_price.rolling(n, **long_).std()
-        out["avg_price"] = frame.mean_price.rolling(price_n, **short).mean()
-        out["avg_price_max"] = frame.max_price.rolling(price_n, **short).mean()
-        return out
-
-    def update(key, batches, state):
-        symbol = key[0]
-        if state.exists:
-            s = pickle.loads(state.get[0])
-        else:
-            s = {"bars": None, "filled": np.full(8, np.nan), "open": None, "last_bucket": None, "latest": -1}
-        new = [b for b in batches if len(b)]
-        if new:
-            trades = pd.concat(new)[["ms", "price", "amount", "quote_volume"]]
-            s["latest"] = max(s["latest"], int(trades.ms.max()))
-            if s["last_bucket"] is not None:
-                trades = trades[trades.ms >= s["last_bucket"] + width]
-            s["open"] = trades if s["open"] is None else pd.concat([s["open"], trades])
-        watermark = state.getCurrentWatermarkMs()
-        rows = None
-        opened = s["open"]
-        if opened is not None and len(opened):
-            opened = opened.assign(bucket=opened.ms - opened.ms % width)
-            closing = opened[opened.bucket + width <= watermark]
-            s["open"] = opened[opened.bucket + width > watermark].drop(columns="bucket")
-            if len(closing):
-                per_ms = closing.groupby(["bucket", "ms"]).agg(
-                    n=("price", "size"), psum=("price", "sum"), pmax=("price", "max"), qv=("quote_volume", "sum")
-                )
-                bars = per_ms.groupby(level="bucket").agg(
-                    buys=("n", "sum"), rush=("n", lambda x: int((x >= 2).sum())), psum=("psum", "sum"),
-                    max_price=("pmax", "max"), volume=("qv", "sum"),
-                )
-                bars["mean_price"] = bars.psum / bars.buys
-                first = bars.index.min() if s["last_bucket"] is None else s["last_bucket"] + width
-                grid = np.arange(first, bars.index.max() + width, width)
-                dense = bars.reindex(grid)
-                dense[["buys", "rush", "volume"]] = dense[["buys", "rush", "volume"]].fillna(0.0)
-                dense = dense[["buys", "rush", "volume", "mean_price", "max_price"]].astype(float)
-                history = s["bars"]
-                frame = dense if history is None else pd.concat([history, dense])
-                st = stats(frame).iloc[-len(dense):]
-                seeded = pd.DataFrame(np.vstack([s["filled"], st.to_numpy()]), columns=MARKET_FEATURES).ffill()
-                filled = seeded.to_numpy()
-                feats = _rel(filled[1:], filled[:-1])
-                feats = np.where(np.isnan(feats), 0.0, feats)
-                s["filled"] = filled[-1].copy()
-                s["bars"] = frame.iloc[-n:]
-                s["last_bucket"] = int(grid[-1])
-                rows = pd.DataFrame(feats, columns=MARKET_FEATURES)
-                rows.insert(0, "date", pd.to_datetime(grid, unit="ms"))
-                rows.insert(0, "symbol", symbol)
-        idle = (s["open"] is None or not len(s["open"])) and watermark > s["latest"] + retention_ms
-        if state.hasTimedOut and idle:
-            s["open"] = None
-            state.update((pickle.dumps(s),))
-        else:
-            pending = s["open"]
-            if pending is not None and len(pending):
-                next_close = int(pending.ms.min() - pending.ms.min() % width + width)
-            else:
-                next_close = s["latest"] + retention_ms
-            state.update((pickle.dumps(s),))
-            state.setTimeoutTimestamp(max(next_close, watermark + 1))
-        if rows is not None and len(rows):
-            yield rows
-
-    return update
-
-
-def stream_features(raw: DataFrame, seconds: int = 5, n: int = 700, price_n: int = 10,
-                    delay: str = DEFAULT_DELAY, retention_minutes: int = 70) -> DataFrame:
-    """Live-profile features for every closed dense bucket of every symbol.
-
-    Trades are deduplicated per (symbol, trade id) within the watermark, then each symbol's
-    state keeps the last ``n`` bars and the forward-filled statistics; a bucket's row is emitted
-    once the watermark closes the next bucket holding a buy, so empty buckets after a symbol's
-    last buy are never emitted. State of a symbol idle past the retention horizon is dropped.
+def features_step(out: str, profile: FeatureProfile):
+    """Live-profile features of every dense bucket from a batch's first change on, per symbol.
+
+    In order, a batch only adds rows: they need the last ``n`` bars and the filled statistics of
+    the last bucket, which its row carries as ``state``. A late trade goes back to the newest
+    state from before it and emits corrected rows from there.
     """
-    buys = _unique_usable(raw, delay).where(F.col("side") == "buy").select(
-        "symbol", "time", "ms", "price", "amount", "quote_volume"
-    )
-    updater = _feature_updater(seconds, n, price_n, retention_minutes * 60_000)
-    return buys.groupBy("symbol").applyInPandasWithState(
-        updater, FEATURE_OUTPUT, FEATURE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    width, n = profile.seconds * 1000, profile.n
+    make_bars = bars_step(f"{out}/trades", profile.seconds)
+
+    def features(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        make_bars(batch, batch_id).drop("date").write.mode("overwrite").parquet(f"{out}/bars/batch_id={batch_id}")
+        bars = spark.read.schema(BAR_VERSIONS).parquet(f"{out}/bars").where(F.col("batch_id") <= batch_id)
+        changed = bars.where(F.col("batch_id") == batch_id).groupBy("symbol").agg(F.min("bucket_ms").alias("changed_ms"))
+        done = spark.read.schema(FEATURE_VERSIONS).parquet(f"{out}/sink").where(F.col("state").isNotNull() & (F.col("batch_id") < batch_id))
+        start = _resume_from(done, changed)
+        tail_ms = F.greatest(F.col("from.last_ms") - (n - 1) * width, F.col("from.first_ms"))
+        tail = bars.join(start, "symbol").where(F.coalesce(F.col("bucket_ms") >= tail_ms, F.lit(True)))
+        tail = newest(tail, ["symbol", "bucket_ms"]).drop("changed_ms", "from", "batch_id")
+        # the tail may begin with empty buckets, which count in the frames like any other
+        opening = start.where(F.col("from").isNotNull()).select("symbol", tail_ms.alias("bucket_ms"))
+        opening = opening.join(tail.select("symbol", "bucket_ms"), ["symbol", "bucket_ms"], "left_anti")
+        zeros = {c: F.lit(0).cast("long") for c in ("buys", "rush", "priced")} | {c: F.lit(0.0) for c in ("quote_volume", "amount", "price_sum")}
+        tail = tail.unionByName(opening.withColumns(zeros), allowMissingColumns=True)
+
+        by_time = series_window(["symbol"])
+        stats = rolling_statistics(densify(tail, ["symbol"], profile.seconds), ["symbol"], profile).join(start, "symbol")
+        filled = stats.withColumns({f: F.coalesce(forward_filled(f, by_time), F.col(f"from.{f}")) for f in MARKET_FEATURES})
+        change = {f"_{f}": F.coalesce(relative_change(F.col(f), F.lag(f).over(by_time)), F.lit(0.0)) for f in MARKET_FEATURES}
+        whole = Window.partitionBy("symbol")
+        rows = filled.withColumns(change | {"_last": F.max("bucket_ms").over(whole), "_first": F.min("bucket_ms").over(whole)})
+        state = F.struct(
+            "changed_ms", F.coalesce("from.first_ms", "_first").alias("first_ms"), F.col("_last").alias("last_ms"), *MARKET_FEATURES
+        )
+        return rows.where(F.coalesce(F.col("bucket_ms") > F.col("from.last_ms"), F.lit(True))).select(
+            "symbol", "date", *[F.col(f"_{f}").alias(f) for f in MARKET_FEATURES],
+            F.when(F.col("bucket_ms") == F.col("_last"), state).alias("state"),
+        )
+
+    return features
 
 
 def alert_batch(buffer: str, alerts: str, models: dict, detect):
@@ -270,13 +208,13 @@ def alert_batch(buffer: str, alerts: str, models: dict, detect):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from surgeline.streaming.io import _fs, ensure_folder, without_marker
+        from surgeline.streaming.io import _fs, ensure_folder
 
         spark = batch.sparkSession
         done, fs = _fs(spark, f"{alerts}/batch_id={batch_id}/_SUCCESS")
         if fs.exists(done):
             return
-        fresh = TR.unique_trades(without_marker(batch), per=["symbol"]).persist()
+        fresh = TR.unique_trades(batch, per=["symbol"]).persist()
         symbols = fresh.select("symbol").distinct()
         ensure_folder(spark, buffer)
         schema = StructType(

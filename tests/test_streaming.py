@@ -35,12 +35,19 @@ def landing(spark):
     return root, files
 
 
-def _run_with_restart(spark, files, job, max_files=1, **first_run):
+@pytest.fixture(params=["in order", "newest first"])
+def arriving(request, landing):
+    """The landing files in time order, and the other way round: all later files hold late trades."""
+    root, files = landing
+    return root, files if request.param == "in order" else files[::-1]
+
+
+def _run_with_restart(spark, files, job, max_files=1):
     land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, f in enumerate(files[:2]):
         shutil.copy(f, os.path.join(land, f"part-{i}.parquet"))
-    job(spark, land, out, max_files, **first_run)
+    job(spark, land, out, max_files)
     for i, f in enumerate(files[2:], start=2):
         shutil.copy(f, os.path.join(land, f"part-{i}.parquet"))
     return job(spark, land, out, max_files)
@@ -59,26 +66,26 @@ def test_dedupe_keys(spark, landing):
     assert _rows(got, keys) == _rows(trade_jobs.dedupe_trades(spark, root), keys)
 
 
-def test_bars_equal_batch(spark, landing):
-    root, files = landing
-    got = _run_with_restart(spark, files, stream_jobs.bars_stream, finish=False)
+def test_bars_equal_batch(spark, arriving):
+    root, files = arriving
+    got = _run_with_restart(spark, files, stream_jobs.bars_stream)
     want = trade_jobs.trade_bars(spark, root)
     cols = ["symbol", "date", "buys", "rush"]
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_candles_equal_batch(spark, landing):
-    root, files = landing
-    got = _run_with_restart(spark, files, stream_jobs.candles_stream, finish=False)
+def test_candles_equal_batch(spark, arriving):
+    root, files = arriving
+    got = _run_with_restart(spark, files, stream_jobs.candles_stream)
     want = trade_jobs.ohlcv(spark, root).where(F.col("trades") > 0)
     cols = ["symbol", "minute", "open", "high", "low", "close", "trades"]
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_features_equal_dense_live_profile(spark, landing):
-    root, files = landing
+def test_features_equal_dense_live_profile(spark, arriving):
+    root, files = arriving
     from surgeline.plans import reference_sql
     from tests.oracle import assert_same
 
-    got = _run_with_restart(spark, files, stream_jobs.features_stream, finish=False)
+    got = _run_with_restart(spark, files, stream_jobs.features_stream)
     assert_same(got, reference_sql("stream_features"), root)
