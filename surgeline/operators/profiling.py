@@ -74,26 +74,22 @@ def approx_quantiles(long: DataFrame, by: Sequence[str], probs=(0.25, 0.5, 0.75,
 def correlation_pairs(df: DataFrame, features: Sequence[str], threshold: float = 0.95) -> DataFrame:
     """Pearson r of every unordered feature pair over rows where both values are finite.
 
-    One aggregation computes all pairs; r is NULL below two rows or for a constant column.
+    Every row gives its pairs of values, which are aggregated per pair before they are shuffled;
+    r is NULL below two rows or for a constant column.
     """
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = is_finite(F.col(a)) & is_finite(F.col(b))
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.covar_samp(x, y).alias(f"c{i}"),
-            F.stddev_samp(x).alias(f"sa{i}"),
-            F.stddev_samp(y).alias(f"sb{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        n, c, sa, sb = (F.col(f"{p}{i}") for p in ("n", "c", "sa", "sb"))
-        r = F.when((n >= 2) & (sa > 0) & (sb > 0), c / (sa * sb))
-        rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), n.alias("n"), r.alias("r")))
-    out = wide.select(F.explode(F.array(*rows)).alias("_p")).select("_p.*")
+    values = F.array(*[F.when(is_finite(F.col(f)), F.col(f)) for f in features])
+    at = {f: i for i, f in enumerate(features)}
+    numbers = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(at[a]).alias("a"), F.lit(at[b]).alias("b")) for i, (a, b) in enumerate(pairs)])
+    both = df.select(values.alias("_v"), F.explode(numbers).alias("_p")).select(
+        "_p.pair", F.get("_v", F.col("_p.a")).alias("x"), F.get("_v", F.col("_p.b")).alias("y")
+    )
+    sums = both.where("x is not null and y is not null").groupBy("pair").agg(
+        F.count("*").alias("n"), F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb")
+    )
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, feature_a string, feature_b string")
+    r = F.when((F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0), F.col("c") / (F.col("sa") * F.col("sb")))
+    out = names.join(sums, "pair", "left").select("feature_a", "feature_b", F.coalesce("n", F.lit(0)).alias("n"), r.alias("r"))
     return out.withColumn("high", F.coalesce(F.abs(F.col("r")) > threshold, F.lit(False)))
 
 

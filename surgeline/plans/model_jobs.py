@@ -216,10 +216,10 @@ def save_load_models(spark: SparkSession, root: str, model_root: str | None = No
     return result
 
 
-def _score_or_zero(models: dict, res: str, rows: DataFrame) -> DataFrame:
-    if res in models:
-        return MP.pump_probability(models[res], rows)
-    return rows.withColumn("prob", F.lit(0.0)).withColumn("predicted", F.lit(0))
+def _scored(models: dict, res: str, rows: DataFrame) -> DataFrame:
+    if res not in models:
+        raise RuntimeError(f"no saved detector for resolution {res}")
+    return MP.pump_probability(models[res], rows)
 
 
 def score_replay_files(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:
@@ -234,7 +234,7 @@ def score_replay_files(spark: SparkSession, root: str, model_root: str | None =
         feats = replay_feature_rows(lines, seconds, n).withColumns(
             {"pump_index": F.lit(0), "resolution": F.lit(res)}
         )
-        parts.append(_score_or_zero(models, res, feats).select("file_name", "resolution", "date", "prob"))
+        parts.append(_scored(models, res, feats).select("file_name", "resolution", "date", "prob"))
     out = parts[0].unionByName(parts[1])
     return out.select("file_name", "resolution", "date", F.col("prob").alias("prediction_prob"),
                       risk_tier(F.col("prob")).alias("tier"))
@@ -264,7 +264,7 @@ def detection_statuses(trades: DataFrame, models: dict) -> DataFrame:
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
     scored_parts = [
-        _score_or_zero(models, res, feats.where((F.col("resolution") == res) & complete))
+        _scored(models, res, feats.where((F.col("resolution") == res) & complete))
         .select("symbol", "resolution", "prob")
         for res, _, _ in SCORED_RESOLUTIONS
     ]

@@ -70,6 +70,23 @@ def symbol_trades(spark: SparkSession, root: str) -> DataFrame:
     return unique_trades(read_table(spark, root, "trades"), per=["symbol"])
 
 
+def horizon_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's trades in the retention horizon before its latest one.
+
+    The horizon is cut out first: copies share their time, so only its few trades need a
+    shuffle to remove them.
+    """
+    use_utc(spark)
+    return S.trailing_slice(usable_trades(read_table(spark, root, "trades"))).dropDuplicates(["symbol", "trade_id"])
+
+
+def cursor_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The trades in each replay cursor's window, each once; copies are removed after the join."""
+    use_utc(spark)
+    pairs = C.time_slice(read_table(spark, root, "view_cursors"), usable_trades(read_table(spark, root, "trades")))
+    return pairs.dropDuplicates(["cursor_id", "trade_id"])
+
+
 def last_price(spark: SparkSession, root: str) -> DataFrame:
     """Latest trade time and price of every symbol, with its trade count."""
     return S.last_price(symbol_trades(spark, root)).select("symbol", "last_time", "last_price", "trades")
@@ -119,30 +136,30 @@ def trade_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_slice(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's trades in the 70 minutes up to its latest usable trade."""
-    return S.trailing_slice(symbol_trades(spark, root)).select("symbol", "trade_id", "time", "side", "price", "amount")
+    return horizon_trades(spark, root).select("symbol", "trade_id", "time", "side", "price", "amount")
 
 
 def buy_pressure(spark: SparkSession, root: str) -> DataFrame:
     """Buy share of quote volume in each symbol's retention horizon."""
-    return S.buy_pressure(S.trailing_slice(symbol_trades(spark, root))).select(
+    return S.buy_pressure(horizon_trades(spark, root)).select(
         "symbol", "buy_volume", "total_volume", "buy_pct"
     )
 
 
 def bearish_trend(spark: SparkSession, root: str) -> DataFrame:
     """Symbols whose latest 100 prices average below their retention-horizon mean."""
-    return S.bearish_trend(S.trailing_slice(symbol_trades(spark, root)))
+    return S.bearish_trend(horizon_trades(spark, root))
 
 
 def market_gate(spark: SparkSession, root: str) -> DataFrame:
     """Whether detection runs per symbol, or pauses for a bearish market or low buy pressure."""
-    horizon = S.trailing_slice(symbol_trades(spark, root))
+    horizon = horizon_trades(spark, root)
     return S.market_gate(S.bearish_trend(horizon), S.buy_pressure(horizon))
 
 
 def warmup_progress(spark: SparkSession, root: str) -> DataFrame:
     """Raw trades in each symbol's buffer against what each detector needs."""
-    horizon = S.trailing_slice(symbol_trades(spark, root))
+    horizon = horizon_trades(spark, root)
     return S.warmup_progress(horizon).select("symbol", "resolution", "have", "required", "ready", "progress")
 
 
@@ -219,14 +236,12 @@ def daily_symbol_activity(spark: SparkSession, root: str) -> DataFrame:
 def time_slice(spark: SparkSession, root: str) -> DataFrame:
     """The trades inside every replay cursor's window."""
     cursors = read_table(spark, root, "view_cursors")
-    return C.time_slice(cursors, symbol_trades(spark, root))
+    return cursor_trades(spark, root)
 
 
 def price_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Time range and padded price range of each replay cursor's trades."""
-    cursors = read_table(spark, root, "view_cursors")
-    pairs = C.time_slice(cursors, symbol_trades(spark, root))
-    return C.price_envelope(pairs)
+    return C.price_envelope(cursor_trades(spark, root))
 
 
 def sharpest_rush_jumps(spark: SparkSession, root: str, n: int = 30, k: int = 20) -> DataFrame:

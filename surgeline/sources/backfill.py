@@ -4,8 +4,8 @@ Each range ``(symbol, start_ms, end_ms, file_name)`` is paged by a caller-suppli
 ``fetch_page(pair, since_ms, limit)`` returning trades with ``timestamp >= since_ms`` in time
 order (a list of dicts or a pandas frame with the raw trade columns). The cursor moves to the
 last timestamp of a page, so the boundary millisecond is read again and its trades are
-dropped by trade id; an empty page moves the cursor on by ten minutes, a page stuck on one
-millisecond by one. Rows are clipped to ``[start, end)``. A failing call is retried once after
+dropped by trade id; an empty page moves the cursor on by ten minutes. A millisecond with more
+trades than a page is asked for again with a larger limit, and fails if the exchange has none. Rows are clipped to ``[start, end)``. A failing call is retried once after
 a pause. Ranges are spread over tasks with ``mapInPandas``; only the page calls run in Python.
 """
 
@@ -35,20 +35,29 @@ def _call(fetch_page, pair: str, since: int, limit: int, pause: float) -> pd.Dat
 
 
 def page_range(fetch_page, pair: str, start: int, end: int, limit: int = PAGE_LIMIT,
-               pause: float = RETRY_PAUSE_SECONDS) -> pd.DataFrame:
-    """All trades of ``pair`` with ``start <= timestamp < end``, each trade id once."""
-    cursor, seen, parts = start, set(), []
+               pause: float = RETRY_PAUSE_SECONDS) -> Iterator[pd.DataFrame]:
+    """All trades of ``pair`` with ``start <= timestamp < end``, each trade id once, page by page."""
+    cursor, size, seen = start, limit, set()
     while cursor < end:
-        page = _call(fetch_page, pair, cursor, limit, pause)
+        page = _call(fetch_page, pair, cursor, size, pause)
         if page.empty:
             cursor += EMPTY_STEP_MS
             continue
         last = int(page["timestamp"].max())
-        page = page[(page["timestamp"] >= start) & (page["timestamp"] < end) & ~page["trade_id"].isin(seen)]
-        seen.update(page["trade_id"].tolist())
-        parts.append(page)
-        cursor = last if last > cursor else cursor + 1
-    return pd.concat(parts) if parts else pd.DataFrame(columns=COLUMNS)
+        if last == cursor and len(page) >= limit:
+            # the page ends amid this millisecond: ask for more of it rather than step past the rest
+            if len(page) == size:
+                size *= 2
+                continue
+            if len(_call(fetch_page, pair, cursor + 1, 1, pause)):
+                # there is more to come, so the exchange cut this page short
+                raise RuntimeError(f"{pair}: more trades at {cursor} ms than the {len(page)} of the largest page")
+        fresh = page[(page["timestamp"] >= start) & (page["timestamp"] < end) & ~page["trade_id"].isin(seen)]
+        if len(fresh):
+            yield fresh
+        # only the last millisecond is read again
+        seen = set(page.loc[page["timestamp"] == last, "trade_id"])
+        cursor, size = (last if last > cursor else cursor + 1), limit
 
 
 def backfill(ranges: DataFrame, fetch_page: Callable, quote: str = "/BTC", limit: int = PAGE_LIMIT,
@@ -58,8 +67,7 @@ def backfill(ranges: DataFrame, fetch_page: Callable, quote: str = "/BTC", limit
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ranges_pdf in batches:
             for r in ranges_pdf.itertuples(index=False):
-                rows = page_range(fetch_page, f"{r.symbol}{quote}", int(r.start_ms), int(r.end_ms), limit, pause)
-                if len(rows):
+                for rows in page_range(fetch_page, f"{r.symbol}{quote}", int(r.start_ms), int(r.end_ms), limit, pause):
                     rows = rows.assign(file_name=r.file_name)
                     for c in COLUMNS:
                         if c not in rows.columns:

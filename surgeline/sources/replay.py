@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 
 from surgeline.functions.scalars import nan_to_null
 
+# The last millisecond that a timestamp can hold.
+LAST_MS = 253_402_300_799_999
 REPLAY_SYMBOL = r"^replay[_ ]([^_ ]+)"
 
 
 def read_replay_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of replay CSV files as ``file_name, line_no, line`` (1-based line numbers)."""
     text = spark.read.text(path).select(
-        F.url_decode(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line")
+        F.url_decode(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_block"),
     )
+    # a large file is read in blocks, which need not come in order
     numbered = text.withColumn("_id", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_name").orderBy("_id")
+    w = Window.partitionBy("file_name").orderBy("_block", "_id")
     return numbered.select("file_name", F.row_number().over(w).cast("long").alias("line_no"), "line")
 
 
 def _field(parts: Column, i: int) -> Column:
-    return F.trim(F.element_at(parts, i))
+    """Field ``i`` from 1, null if the line is too short."""
+    return F.trim(F.get(parts, i - 1))
 
 
 def _number(text: Column) -> Column:
@@ -40,16 +45,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), "\r$", "")
     parts = F.split(body, ",")
     ts = _field(parts, 1)
+    ms = ts.try_cast("bigint")
     reason = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(body.startswith("#"), F.lit("comment"))
         .when(body == "", F.lit("empty"))
-        .when(~F.coalesce(ts.rlike("^[0-9]+$"), F.lit(False)) | ts.try_cast("bigint").isNull(), F.lit("bad_timestamp"))
+        .when(~F.coalesce(ts.rlike("^[0-9]+$"), F.lit(False)) | F.coalesce(ms > LAST_MS, F.lit(True)), F.lit("bad_timestamp"))
     )
     return lines.withColumns(
         {
             "skip_reason": reason,
-            "_ts": ts.try_cast("bigint"),
+            "_ts": F.when(ms <= LAST_MS, ms),
             "_side": _field(parts, 2),
             "_price": _number(_field(parts, 3)),
             "_amount": _number(_field(parts, 4)),
