@@ -181,6 +181,8 @@ def features_step(out: str, profile: FeatureProfile):
         zeros = {c: F.lit(0).cast("long") for c in ("buys", "rush", "priced")} | {c: F.lit(0.0) for c in ("quote_volume", "amount", "price_sum")}
         tail = tail.unionByName(opening.withColumns(zeros), allowMissingColumns=True)
 
+        # few bars here, very many empty buckets below: the number keeps Spark from putting all symbols into one task
+        tail = tail.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "symbol")
         by_time = series_window(["symbol"])
         stats = rolling_statistics(densify(tail, ["symbol"], profile.seconds), ["symbol"], profile).join(start, "symbol")
         filled = stats.withColumns({f: F.coalesce(forward_filled(f, by_time), F.col(f"from.{f}")) for f in MARKET_FEATURES})

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from surgeline.plans import episode_jobs, stream_jobs, trade_jobs
+from surgeline.plans import episode_jobs, reference_sql, stream_jobs, trade_jobs
 from surgeline.sources.tables import read_table
-from tests.oracle import data_root
+from tests.oracle import assert_same, data_root
 
 
 def _rows(df, cols=None):
@@ -18,21 +18,24 @@ def _rows(df, cols=None):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-@pytest.fixture(scope="module")
-def landing(spark):
-    """The small trade table split into four landing files in time order, as a poller writes them."""
-    root = data_root("sf0.001")
+def _landing_files(trades):
+    """``trades`` split into four landing files in time order, as a poller writes them."""
     staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    trades = read_table(spark, root, "trades")
     order = Window.orderBy(F.coalesce("timestamp", F.lit(0)), "file_name", "trade_id")
     ranked = trades.withColumn("_part", F.ntile(4).over(order))
-    for part in range(1, 5):
-        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{staging}/p{part}")
     files = []
     for part in range(1, 5):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{staging}/p{part}")
         name = [f for f in os.listdir(f"{staging}/p{part}") if f.endswith(".parquet")][0]
         files.append(os.path.join(staging, f"p{part}", name))
-    return root, files
+    return files
+
+
+@pytest.fixture(scope="module")
+def landing(spark):
+    """The small trade table as landing files."""
+    root = data_root("sf0.001")
+    return root, _landing_files(read_table(spark, root, "trades"))
 
 
 @pytest.fixture(params=["in order", "newest first"])
@@ -82,10 +85,15 @@ def test_candles_equal_batch(spark, arriving):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_features_equal_dense_live_profile(spark, arriving):
-    root, files = arriving
-    from surgeline.plans import reference_sql
-    from tests.oracle import assert_same
-
-    got = _run_with_restart(spark, files, stream_jobs.features_stream)
-    assert_same(got, reference_sql("stream_features"), root)
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_features_equal_dense_live_profile(spark, scratch, newest_first):
+    """Over three days of two coins, since every five seconds of a coin's history give a row."""
+    trades = read_table(spark, data_root("sf0.001"), "trades")
+    coins = [r["symbol"] for r in trades.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").limit(2).collect()]
+    since = F.min("timestamp").over(Window.partitionBy("symbol"))
+    trades = trades.where(F.col("symbol").isin(coins)).withColumn("_since", since)
+    trades = trades.where(F.col("timestamp") < F.col("_since") + 3 * 86_400_000).drop("_since")
+    trades.toPandas().to_parquet(f"{scratch}/trades.parquet")
+    files = _landing_files(trades)
+    got = _run_with_restart(spark, files[::-1] if newest_first else files, stream_jobs.features_stream)
+    assert_same(got, reference_sql("stream_features"), scratch)
