@@ -51,8 +51,9 @@ def event_window(features: DataFrame, episodes: DataFrame, hours: int = SPAN_HOU
     )
 
 
-def label_events(features: DataFrame, seconds: int) -> DataFrame:
-    """``gt = 1`` on the row whose bucket ``[date, date + seconds)`` holds the event time."""
+def label_events(features: DataFrame, seconds: int, span: int = 0) -> DataFrame:
+    """``gt = 1`` on rows whose bucket ``[date, date + seconds)`` holds the event time or a part of
+    the ``span`` seconds after it."""
     start = F.unix_millis("date")
     at = F.unix_millis("event_time")
-    return features.withColumn("gt", ((at >= start) & (at < start + seconds * 1000)).cast("int"))
+    return features.withColumn("gt", ((start < at + max(span * 1000, 1)) & (at < start + seconds * 1000)).cast("int"))

@@ -9,7 +9,7 @@ from surgeline.functions.timefmt import display_text, iso_text
 from surgeline.operators import bars as B
 from surgeline.operators import cursors as C
 from surgeline.operators import features as FE
-from surgeline.operators.profiles import REPLAY
+from surgeline.operators.profiles import REPLAY, REPLAY_PADDED, FeatureProfile
 from surgeline.session import run_folder, use_utc
 from surgeline.sources import replay as RP
 from surgeline.sources.tables import read_table
@@ -26,12 +26,12 @@ def read_trades_lenient(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
-def replay_feature_rows(lines: DataFrame, seconds: int = 5, n: int = 700) -> DataFrame:
+def replay_feature_rows(lines: DataFrame, seconds: int = 5, n: int = 700, profile: FeatureProfile = REPLAY) -> DataFrame:
     """Replay-profile features for every dense bar of every replay file."""
     buys = RP.parse_replay(lines).where(F.col("side") == "buy")
     bars = B.buy_bars(buys, ["file_name"], seconds)
     dense = B.densify(bars, ["file_name"], seconds)
-    return FE.replay_features(dense, ["file_name"], REPLAY.at(seconds, n))
+    return FE.replay_features(dense, ["file_name"], profile.at(seconds, n))
 
 
 def replay_features(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +40,12 @@ def replay_features(spark: SparkSession, root: str) -> DataFrame:
     return replay_feature_rows(read_table(spark, root, "replay_lines"))
 
 
+def replay_padded_features(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`replay_features`, with gaps in the count, volume and price-deviation statistics filled forward."""
+    use_utc(spark)
+    return replay_feature_rows(read_table(spark, root, "replay_lines"), profile=REPLAY_PADDED)
+
+
 def time_formats(spark: SparkSession, root: str) -> DataFrame:
     """Each note's instant as epoch ms, ISO text and display text, and whether its clock text agrees."""
     use_utc(spark)

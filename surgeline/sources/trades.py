@@ -24,20 +24,20 @@ STORED_COLUMNS = [f.name for f in STORED_TRADES.fields]
 def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
     """Per-event trade CSV files (plain or gzip) with the file name of each row.
 
-    The schema is declared; ``_metadata.file_name`` URL-encodes spaces, so it is decoded.
+    The schema is declared. Files come with and without a ``trade_id`` column in front; lines of
+    the latter are one field shorter and get a null id.
     """
-    df = (
-        spark.read.schema(TRADE_CSV)
-        .option("header", True)
-        .option("positiveInf", "inf")
-        .option("negativeInf", "-inf")
-        .csv(path)
-    )
-    return df.select(
-        "trade_id",
+    names = TRADE_CSV.fieldNames()
+    headers = [",".join(names), ",".join(names[1:])]
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TRADE_CSV.fields)
+    line = F.col("value")
+    full = F.when(F.size(F.split(line, ",")) < len(names), F.concat(F.lit(","), line)).otherwise(line)
+    # the file name is URL-encoded, so spaces need decoding
+    rows = spark.read.text(path).where(~line.isin(*headers) & (line != "")).select(
         F.url_decode(F.col("_metadata.file_name")).alias("file_name"),
-        *[c for c in TRADE_CSV.fieldNames() if c != "trade_id"],
+        F.from_csv(full, fields, {"positiveInf": "inf", "negativeInf": "-inf"}).alias("row"),
     )
+    return rows.select("row.trade_id", "file_name", *[f"row.{c}" for c in names[1:]])
 
 
 def usable(df: DataFrame | None = None) -> Column:
@@ -98,13 +98,17 @@ def unique_trades(raw: DataFrame, per: Sequence[str] = ("symbol",), side: str |
 
 
 def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed trades (one per file and trade id) and the quarantined rows with their reason."""
+    """Typed trades (one per file and trade id) and the quarantined rows with their reason.
+
+    Rows without a trade id are trades of their own, since equal ones can be separate fills.
+    """
     df = clean_numbers(raw).withColumn("reason", unusable_reason())
     quarantine = df.where(F.col("reason").isNotNull()).select("file_name", "trade_id", "reason")
     good = df.where(F.col("reason").isNull())
     episode = parse_episode_name(F.col("file_name"))
+    identified = good.where(F.col("trade_id").isNotNull()).dropDuplicates(["file_name", "trade_id"])
     stored = (
-        good.dropDuplicates(["file_name", "trade_id"])
+        identified.unionByName(good.where(F.col("trade_id").isNull()))
         .withColumns({"coin": episode["coin"], "event_time": episode["event_time"]})
         .select(
             "file_name",
@@ -133,6 +137,23 @@ def write_trades(stored: DataFrame, path: str) -> None:
     )
 
 
+def store(raw: DataFrame, out: str) -> DataFrame:
+    """Stores the trades of ``raw`` and, apart from them, its unusable rows below ``out``; returns the stored table.
+
+    A rerun replaces what it stored of the same episodes and files.
+    """
+    trades, quarantine = ingest(raw)
+    (
+        quarantine.repartition("file_name")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(f"{out}/quarantine")
+    )
+    write_trades(trades, f"{out}/trades")
+    return read_stored_trades(raw.sparkSession, f"{out}/trades")
+
+
 def read_stored_trades(spark: SparkSession, path: str) -> DataFrame:
     """The stored trade table, columns in their declared order."""
     return spark.read.schema(STORED_TRADES).parquet(path).select(*STORED_COLUMNS)
