@@ -1,27 +1,40 @@
 """Wider event labels, padded replay features and the groups' track record, held against the jobs they extend."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from surgeline.operators.episodes import label_events
 from surgeline.plans import episode_jobs, replay_jobs
 from surgeline.schemas import MARKET_FEATURES
 from surgeline.sources.tables import read_table
 from tests.oracle import data_root
 
 
-def test_wider_labels_cover_the_seconds_after_the_event(spark):
-    root = data_root("sf0.001")
-    key = ["resolution", "pump_index", "date"]
-    narrow = episode_jobs.widen_event_labels(spark, root, span=0).select(*key, "symbol", "gt").toPandas()
-    wide = episode_jobs.widen_event_labels(spark, root, span=30).select(*key, "gt").toPandas()
-    both = narrow.merge(wide, on=key, suffixes=("", "_wide"))
-    assert len(both) == len(narrow) == len(wide)
-    assert (both["gt_wide"] >= both["gt"]).all() and both["gt_wide"].sum() > both["gt"].sum()
-    names = read_table(spark, root, "trades")
-    events = episode_jobs.feature_sets(names, read_table(spark, root, "pump_events"))[1].select("pump_index", "event_time").toPandas()
-    both = both.merge(events, on="pump_index")
-    after = (both.date - both.event_time).dt.total_seconds()
-    width = both.resolution.str.removesuffix("s").astype(int)
-    assert ((both["gt_wide"] == 1) == ((after < 30) & (after + width > 0))).all()
+@pytest.mark.parametrize(
+    "event, seconds, span, labelled",
+    [
+        ("16:00:00", 15, 30, [0, 15]),
+        ("16:00:00", 15, 0, [0]),
+        ("16:00:10", 5, 0, [10]),
+        ("16:00:10", 15, 30, [0, 15, 30]),
+        ("16:00:05", 25, 20, [0]),
+        ("16:00:00", 5, 30, [0, 5, 10, 15, 20, 25]),
+    ],
+)
+def test_labels_cover_the_seconds_after_the_event(spark, event, seconds, span, labelled):
+    """Buckets that only touch the labelled seconds stay normal."""
+    starts = spark.range(-10, 20).select((F.col("id") * seconds).alias("after"))
+    date = F.timestamp_seconds(F.unix_timestamp(F.lit("2020-03-14 16:00:00")) + F.col("after"))
+    rows = starts.withColumns({"date": date, "event_time": F.to_timestamp(F.lit(f"2020-03-14 {event}"))})
+    found = label_events(rows, seconds, span).where("gt = 1").select("after").collect()
+    assert sorted(r.after for r in found) == labelled
+
+
+def test_wider_labels_change_no_other_column(spark):
+    root = data_root("sf0.01")
+    wide = episode_jobs.widen_event_labels(spark, root).drop("gt")
+    plain = episode_jobs.build_feature_sets(spark, root).select(*wide.columns)
+    assert plain.count() > 0 and wide.exceptAll(plain).count() == 0
 
 
 def test_padding_leaves_the_price_means_alone(spark):
