@@ -30,11 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Every document without the passages of 400 bytes or more that stand elsewhere too.
+    """Every document without the passages of over 50 words, or of 400 bytes or more, that stand elsewhere too.
 
     A character of which only a part was repeated goes as a whole. ``n_chars`` is counted anew.
     """
-    return repeats.without_repeats(docs, min_bytes=400)
+    return repeats.without_repeats(docs, min_bytes=400, min_words=51)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -14,6 +14,9 @@ and only those whose anchor occurs twice. The windows of one anchor form a *stre
    way, for every occurrence and not just for neighbours.
 4. Anchors with very many different stretches are not sorted in one task: their windows are
    counted by hash instead, which finds the same repeats.
+
+Passages can also be measured in words. Each word then becomes a hash of ``WORD_CODE`` bytes, and
+the same search runs over the hashes.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ from surgeline.llm.runs import sorted_runs
 ANCHOR = 50
 #: Window starts that are looked at together; bounds the memory that a very long text takes.
 SLICE = 1 << 20
+#: Bytes that stand for a word where passages are measured in words.
+WORD_CODE = 4
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def stretches(text: bytes, min_bytes: int) -> Iterator[tuple[int, int, int]]:
@@ -169,6 +175,49 @@ def reach(lefts: list[bytes], rights: list[bytes], min_bytes: int) -> tuple[np.n
     return left, right
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word; ASCII white space parts words."""
+    inside = np.zeros(len(text) + 2, dtype=np.int8)
+    inside[1:-1] = ~_SPACE[np.frombuffer(text, dtype=np.uint8)]
+    edge = np.diff(inside)
+    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+
+
+def word_codes(text: bytes) -> bytes:
+    """``WORD_CODE`` bytes for each word, the same for equal words."""
+    data, (start, end) = np.frombuffer(text, dtype=np.uint8), word_edges(text)
+    codes, at = np.empty(len(start), dtype=f"<u{WORD_CODE}"), 0
+    while at < len(start):
+        first = start[at]
+        to = max(at + 1, int(np.searchsorted(end, first + SLICE, side="right")))
+        codes[at:to] = substring_hash(prefix_sums(data[first : end[to - 1]]), start[at:to] - first, end[at:to] - first)
+        at = to
+    return codes.tobytes()
+
+
+def _to_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = pa.array([word_codes(text.as_py()) for text in batch.column("bytes")], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.select(ROW_KEY).columns, codes], [*ROW_KEY, "bytes"])
+
+
+def has_long_words(text: bytes, min_bytes: int, min_words: int) -> bool:
+    """Whether any ``min_bytes`` bytes of ``text`` hold fewer than ``min_words`` words between white space."""
+    start, end = word_edges(text)
+    if len(start) < min_words:
+        return len(text) >= min_bytes
+    start, end = np.append(0, start), np.append(end, len(text))
+    return bool((end[min_words - 1 :] - start[: len(start) - min_words + 1] >= min_bytes).any())
+
+
+def _with_long_words(min_bytes: int, min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([has_long_words(t.as_py(), min_bytes, min_words) for t in batch.column("bytes")], pa.bool_()))
+
+    return run
+
+
 def _cut(min_bytes: int):
     """Text to the left (reversed) and right of the anchors of chosen stretches."""
 
@@ -244,8 +293,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, sorted_limit: int = 50
     else, in the same text or another. Ranges may overlap; texts without repeats have no row.
     Anchors with over ``sorted_limit`` different stretches are searched by window hashes.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = keyed(docs)
+    return _spans(keyed(docs), min_bytes, sorted_limit)
+
+
+def _spans(rows: DataFrame, min_bytes: int, sorted_limit: int = 50_000) -> DataFrame:
+    """:func:`repeated_spans` of rows that have a row key and ``bytes``."""
+    id_type = rows.schema["doc_id"].dataType.simpleString()
     found = stored(
         rows.mapInArrow(
             _list_stretches(min_bytes),
@@ -300,9 +353,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, sorted_limit: int = 50
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, runs = [], [], []
-        for text, spans in zip(batch.column("bytes"), batch.column("spans")):
+        for text, spans, in_codes in zip(*(batch.column(c) for c in ("bytes", "spans", "code_spans"))):
             text, merged = text.as_py(), []
-            for span in sorted((s["start"], s["end"]) for s in spans.as_py() or []):
+            found = [(s["start"], s["end"]) for s in spans.as_py() or []]
+            if in_codes := in_codes.as_py():
+                start, end = word_edges(text)
+                # a code next to a repeat may share some of its bytes by chance: only whole ones count
+                found += [(int(start[-(-s["start"] // WORD_CODE)]), int(end[s["end"] // WORD_CODE - 1])) for s in in_codes]
+            for span in sorted(found):
                 if merged and span[0] <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], span[1])
                 else:
@@ -323,20 +381,30 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """Every text without its repeated passages.
 
     One row per row of ``docs``: ``doc_id``, ``text_key``, ``n_bytes``, ``removed`` (the maximal
     removed runs as byte ranges), ``kept`` (the other bytes) and ``kept_sha256``. All occurrences
     of a repeated passage go. Null texts count as empty; texts shorter than ``min_bytes`` stay
-    as they are; copies of a row lose whatever is long enough; other columns are ignored.
+    as they are; copies of a row lose whatever is long enough; other columns are ignored. With
+    ``min_words``, passages of so many words go too, however few bytes they have.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    spans = repeated_spans(docs, min_bytes)
     rows = keyed(docs)
+    if min_words is None:
+        spans = repeated_spans(docs, min_bytes).withColumn("code_spans", F.lit(None).cast("array<struct<start: long, end: long>>"))
+    else:
+        columns = f"doc_id {id_type}, text_key long, bytes binary"
+        in_words = _spans(rows.mapInArrow(_to_codes, columns), WORD_CODE * min_words).withColumnRenamed("spans", "code_spans")
+        # where all words are short, a repeat of min_bytes holds one of min_words
+        in_bytes = _spans(rows.mapInArrow(_with_long_words(min_bytes, min_words), columns), min_bytes)
+        spans = in_bytes.unionByName(in_words, allowMissingColumns=True).groupBy(*ROW_KEY).agg(
+            F.first("spans", ignorenulls=True).alias("spans"), F.first("code_spans", ignorenulls=True).alias("code_spans")
+        )
     return (
         rows.join(spans, same_row(rows, spans), "left")
-        .select(*[rows[c] for c in ROW_KEY], "bytes", "spans")
+        .select(*[rows[c] for c in ROW_KEY], "bytes", "spans", "code_spans")
         .mapInArrow(
             _remove,
             f"doc_id {id_type}, text_key long, n_bytes long, removed array<struct<start: long, end: long>>,"
@@ -345,13 +413,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """``docs`` with all of its columns, each text cut as in :func:`remove_repeats`.
 
     A character of which only a part was repeated goes as a whole. Null texts stay null, and
     ``n_chars``, where there is such a column, is counted anew for texts that were cut.
     """
-    cut = remove_repeats(docs, min_bytes).where(F.size("removed") > 0)
+    cut = remove_repeats(docs, min_bytes, min_words).where(F.size("removed") > 0)
     cut = cut.select(
         F.col("doc_id").alias("_row_id"), F.col("text_key").alias("_row_text"),
         F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd+", "").alias("_kept"),

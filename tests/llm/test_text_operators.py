@@ -105,6 +105,20 @@ def test_repeats_match_a_count_of_all_windows(docs, min_bytes):
     assert Counter((r.doc_id, r.n_bytes, len(r.removed), r.kept_sha256) for r in found) == want
 
 
+def test_repeats_of_many_short_words_are_cut(spark):
+    rnd = random.Random(8)
+    word = lambda: "".join(rnd.choices("abcdefgh", k=5))
+    own = lambda n: [word() for _ in range(n)]
+    short, long, wide = own(50), own(51), ["x" * 90 + w for w in own(5)]
+    assert len(" ".join(long)) < 400 < len(" ".join(wide))
+    texts = [own(30) + passage + own(30) for passage in (short, short, long, long, wide, wide)] + [long]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in repeats.without_repeats(docs, min_bytes=400, min_words=51).collect()}
+    assert left[0] == texts[0] and left[1] == texts[1] and left[6] == []
+    assert left[2] == texts[2][:30] + texts[2][-30:] and left[3] == texts[3][:30] + texts[3][-30:]
+    assert not any(w in left[i] for i in (4, 5) for w in wide)
+
+
 def test_common_anchors_give_the_same_repeats(docs):
     def covered(spans):
         return {(r.doc_id, r.text_key): {x for s in r.spans for x in range(s.start, s.end)} for r in spans.collect()}
