@@ -2,10 +2,12 @@
 
 1. Every short word n-gram of the items is a possible seed. A Bloom filter of fixed size finds
    the training passages that hold one, without moving any other text.
-2. How many passages hold an n-gram tells how rare it is. Of each item, only n-grams that are
-   not far more frequent than its others count as seeds, so phrases that everybody writes link
-   nothing, while an item that was copied a million times keeps all of its seeds.
-3. Seeds join passages to items, and a Smith-Waterman alignment of their words scores each pair.
+2. How many passages hold an n-gram tells how rare it is. An n-gram that is not far more frequent
+   than the item's others links a passage to the item by itself.
+3. Copies of an edited item make the n-grams that they keep frequent, like phrases that everybody
+   writes. But a copy keeps many of them, so a passage is also linked by several n-grams of the
+   item together, however frequent each is.
+4. A Smith-Waterman alignment of their words scores each linked pair.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.llm.hashing import mix, prefix_sums, substring_hash
@@ -28,6 +30,11 @@ SLICE = 1 << 20
 _WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _LOWER = bytes(range(256)).lower()
 
+#: One part in so many of an item's n-grams links a passage to it, whatever their frequency; as
+#: many, the most frequent ones, don't count for that. A copy that keeps a fifth of the n-grams is
+#: always linked, also if it lies across two passages.
+LINKING_PART = 20
+
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -162,7 +169,7 @@ def benchmark_leaks(
     columns are ignored. ``score`` is the best alignment score as a share of a perfect match, at
     least ``least_score``; ``passage`` is the text around it. An n-gram of ``seed_words`` words is
     a seed unless it stands in over ``common`` times as many passages as the item's median
-    n-gram. Items shorter than that have one seed, all of their words; null items and items
+    n-gram; several n-grams together are a seed however common they are. Items shorter than that have one seed, all of their words; null items and items
     without words match nothing. Case and punctuation don't count. Copies of a row share one result.
     """
     spark = docs.sparkSession
@@ -191,10 +198,24 @@ def benchmark_leaks(
         "passages",
     ).withColumn("passage_key", F.xxhash64(*ROW_KEY, "part"))
     hits = passages.select("passage_key", F.explode("ngrams").alias("ngram"))
-    spread = grams.join(hits.groupBy("ngram").count(), "ngram", "left").fillna(0, "count")
+    spread = grams.select("item_key", "ngram").distinct().join(hits.groupBy("ngram").count(), "ngram", "left").fillna(0, "count")
     usual = spread.groupBy("item_key").agg((common * F.median("count") + common).alias("usual"))
-    seeds = spread.join(usual, "item_key").where("count <= usual").select("item_key", "ngram")
-    pairs = hits.join(seeds, "ngram").select("passage_key", "item_key").distinct()
+    item = Window.partitionBy("item_key")
+    part = F.count("*").over(item) / LINKING_PART
+    seeds = (
+        spread.withColumn("enough", F.greatest(F.ceil(part), F.lit(2)))
+        .withColumn("counts", F.row_number().over(item.orderBy(F.desc("count"), "ngram")) > F.floor(part))
+        .join(usual, "item_key")
+        .select("item_key", "ngram", "enough", "counts", (F.col("count") <= F.col("usual")).alias("rare"))
+        .where("rare or counts")
+    )
+    pairs = (
+        hits.join(seeds, "ngram")
+        .groupBy("passage_key", "item_key")
+        .agg(F.max("rare").alias("rare"), F.count_if("counts").alias("shared"), F.max("enough").alias("enough"))
+        .where("rare or shared >= enough")
+        .select("passage_key", "item_key")
+    )
     scored = (
         pairs.join(passages.drop("ngrams"), "passage_key")
         .join(items, "item_key")

@@ -141,6 +141,16 @@ def test_leaks_are_found_also_when_edited(spark):
     assert contamination.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_many_copies_of_an_edited_item_are_found(spark):
+    rnd = random.Random(9)
+    items = [prose(rnd, 40) for _ in range(3)]
+    edited = " ".join(w if i % 5 else "changed" for i, w in enumerate(items[0].split()))
+    texts = [edited] * 40 + [f"{prose(rnd, 60)} {edited} {prose(rnd, 60)}" for _ in range(40)] + [prose(rnd, 200)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = contamination.benchmark_leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i in range(80)}
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(2)
     pairs = [(rng.integers(2, 6, rng.integers(1, 12)), rng.integers(2, 6, rng.integers(1, 20))) for _ in range(30)]
