@@ -97,3 +97,10 @@ def test_licence_notices(spark):
     texts = plain * 4 + [f"{plain[0]}\n{n}\n{plain[4]}" for n in notices]
     found = licences.find_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert {(r.doc_id, r.paragraph, r.text, r.family) for r in found} == {(20 + i, 2, n, f) for i, (n, f) in enumerate(notices.items())}
+
+
+def test_a_notice_that_is_common_in_the_corpus_is_found(spark):
+    plain = ["the quick trader sold what it had bought", "prices rose and fell again all day", "all of them were reserved and had no rights"]
+    texts = [f"{plain[i % 3]}\nAll rights reserved.\n{plain[(i + 1) % 3]}" for i in range(60)]
+    found = licences.find_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 2, "Proprietary") for i in range(60)}
