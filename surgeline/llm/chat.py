@@ -1,10 +1,7 @@
 """Chat conversations as training examples, one for each assistant turn.
 
-An example's context is everything said before its reply, and only the reply is trained on. All
-examples of a conversation start alike: the context of each is a prefix of one transcript. So
-the transcript is stored once, turn by turn, and an example names the turn that it ends with;
-:func:`example_texts` spells examples out for a trainer. Storage stays in proportion to the
-conversations however long they are.
+An example's context is everything said before its reply, and only the reply is trained on.
+Every example is written with its whole context, so a trainer reads it as it is.
 """
 
 from __future__ import annotations
@@ -12,11 +9,15 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgeline.llm.rows import stored
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 #: Strings that a chat tokenizer may take for control tokens. Texts hold them with a backslash
 #: behind the first character; each backslash that stands there already becomes one more.
@@ -66,54 +67,70 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def example_texts(formatted: DataFrame) -> DataFrame:
-    """Every example spelled out: ``conv_id``, ``example``, ``text``, ``loss_start`` and ``loss_end`` in it."""
-    ends = formatted.where("example is not null").select(
-        F.col("conv_id").alias("of"), "example", F.col("position").alias("last"), "loss_start", "loss_end"
-    )
-    turns = formatted.select("conv_id", "position", "text")
-    pieces = F.transform(F.sort_array(F.collect_list(F.struct("position", "text"))), lambda p: p["text"])
-    return (
-        turns.join(ends, turns["conv_id"].eqNullSafe(ends["of"]) & (F.col("position") <= F.col("last")))
-        .groupBy("conv_id", "example", "loss_start", "loss_end")
-        .agg(F.array_join(pieces, "").alias("text"))
-        .select("conv_id", "example", "text", "loss_start", "loss_end")
+def spelled_out(formatted: DataFrame) -> DataFrame:
+    """Every example with its whole context: ``conv_id``, ``example``, ``text``, ``loss_start`` and ``loss_end`` in it.
+
+    Turns after a conversation's last reply belong to no example. They form one more row, whose
+    ``example``, ``loss_start`` and ``loss_end`` are null.
+    """
+    turn = F.struct("position", "text", "example", "loss_start", "loss_end")
+    whole = formatted.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    replies = F.filter("turns", lambda t: t["example"].isNotNull())
+    last = F.coalesce(F.array_max(F.transform(replies, lambda t: t["position"])), F.lit(0))
+    ends = F.filter("turns", lambda t: t["example"].isNotNull() | (t["position"] == F.size("turns")))
+    rows = whole.select("conv_id", "turns", last.alias("last"), F.explode(ends).alias("end"))
+    first = F.when(F.col("end.example").isNull(), F.col("last") + 1).otherwise(1)
+    said = F.slice("turns", first, F.col("end.position") - first + 1)
+    return rows.select(
+        "conv_id", "end.example", F.array_join(F.transform(said, lambda t: t["text"]), "").alias("text"), "end.loss_start", "end.loss_end"
     )
 
 
+def example_texts(formatted: DataFrame) -> DataFrame:
+    """The examples of :func:`spelled_out` alone."""
+    return spelled_out(formatted).where("example is not null")
+
+
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads transcripts turn by turn, so that a conversation of any length takes no memory."""
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    conv, said, lost, turns, chars, spelled, tail = None, None, None, 0, 0, 0, 0
-    for batch in batches:
-        done = []
-        for row in batch.to_pylist():
-            if said is None or row["conv_id"] != conv:
-                if said is not None:
-                    done.append((conv, turns, said.hexdigest(), chars, lost.hexdigest(), spelled + tail))
-                conv, said, lost, turns, chars, spelled, tail = row["conv_id"], hashlib.sha256(), hashlib.sha256(), 0, 0, 0, 0
-            role, _, text = row["text"].removeprefix(TURN_START).removesuffix(TURN_END).partition("\n")
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    done = []
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv, examples in groupby(rows, itemgetter("conv_id")):
+        said, lost, chars, spelled, longest, rest = hashlib.sha256(), hashlib.sha256(), 0, 0, "", ""
+        for row in examples:
+            spelled += len(row["text"])
+            if row["example"] is None:
+                rest = row["text"]
+                continue
+            longest = row["text"]
+            reply = unescaped(longest[row["loss_start"] : row["loss_end"]])
+            lost.update(reply.encode())
+            chars += len(reply)
+        turns = (longest + rest).split(TURN_END)[:-1]
+        for turn in turns:
+            role, _, text = turn.removeprefix(TURN_START).partition("\n")
             said.update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
-            turns += 1
-            tail += len(row["text"])
-            if row["example"] is not None:
-                reply = unescaped(row["text"][row["loss_start"] - row["start"] : row["loss_end"] - row["start"]])
-                lost.update(reply.encode())
-                chars += len(reply)
-                spelled, tail = spelled + row["start"] + len(row["text"]), 0
-        if done:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
-    if said is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([c]) for c in (conv, turns, said.hexdigest(), chars, lost.hexdigest(), spelled + tail)], names)
+        done.append((conv, len(turns), said.hexdigest(), chars, lost.hexdigest(), spelled))
+        if len(done) == 4096:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
+            done = []
+    if done:
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
 
 
-def read_back(formatted: DataFrame) -> DataFrame:
-    """What formatted conversations say, one row for each: counts and digests of turns and replies.
+def digests(examples: DataFrame) -> DataFrame:
+    """What the rows of :func:`spelled_out` say, one row for each conversation: counts and digests of turns and replies.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn; ``loss_chars`` and
     ``loss_sha256`` all text that is trained on; ``formatted_chars`` is the length of all
-    examples spelled out, and of turns after the last reply.
+    examples, and of turns after the last reply.
     """
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(
+    return examples.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("example")).mapInArrow(
         _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """Writes every example of formatted conversations, and returns the :func:`digests` of what was written."""
+    return digests(stored(spelled_out(formatted), "chat_examples"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.llm import chat, contamination, language_model, licences, mixing, nearest, quality, repeats, simhash, warc
-from surgeline.llm.rows import stored
 from surgeline.session import run_folder
 from surgeline.sources.tables import table_path
 
@@ -57,7 +56,7 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def format_and_read_back(turns: DataFrame) -> DataFrame:
     """Chat turns formatted as training examples and stored, then what the stored examples say."""
-    return chat.read_back(stored(chat.format_conversations(turns), "chat_examples"))
+    return chat.read_back(chat.format_conversations(turns))
 
 
 def search_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,16 @@ def test_chat_examples_hold_context_and_reply(spark):
     assert chat.format_conversations(formatted.limit(0).withColumns({"turn": F.lit(1), "role": F.lit("")})).count() == 0
 
 
+def test_digests_come_from_the_written_examples(spark):
+    # made-up turns
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e"), (2, 0, "user", "f")]
+    rows = chat.spelled_out(chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")))
+    said = {(r.conv_id, r.example): r.text.count(chat.TURN_END) for r in rows.collect()}
+    assert said == {(1, 1): 2, (1, 2): 4, (1, None): 1, (2, None): 1}
+    assert {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.digests(rows).collect()} == {1: (5, 2), 2: (1, 0)}
+    assert [r.loss_chars for r in chat.digests(rows.where("example = 2")).collect()] == [1]
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-3, 4, (300, 8))
