@@ -85,7 +85,8 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = counts.groupBy("n").count().withColumn("words", F.sum("count").over(above))
     least = reached.where(F.col("words") <= KNOWN_WORDS).agg(F.min("n")).first()[0] or 0
-    listed = sorted(counts.where((F.col("n") >= least) & (F.lit(least) > 0)).collect(), key=lambda r: (-r["n"], r["word"]))
+    chosen = (F.col("n") >= least) & (F.lit(least) > 0) | (F.col("word") == F.lit(END))  # the end is never joined
+    listed = sorted(counts.where(chosen).collect(), key=lambda r: (-r["n"], r["word"]))
     words, n = [bytes(r["word"]) for r in listed], np.array([r["n"] for r in listed], dtype=np.int64)
     own = [w for w in words if w != END][:WORD_UNITS]
     frequent = counts.sparkSession.createDataFrame([(w,) for w in [END, *own]], "word binary")

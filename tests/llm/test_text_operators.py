@@ -228,6 +228,13 @@ def test_language_model_scores(docs, nothing):
     assert len(unlearned) == len(rows) and all(r.n_known == 0 for r in unlearned)
 
 
+def test_the_end_is_known_among_many_frequent_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 2)
+    found = language_model.score_texts(*[spark.createDataFrame([(1, "a b c " * 3)], "doc_id long, text string")] * 2).first()
+    assert (found.n_tokens, found.n_known) == (10, 10)
+    assert found.base_score == pytest.approx(9 * log10(3.1 / 10.5) + log10(1.1 / 10.5))
+
+
 def test_unit_probabilities_add_up_and_learn():
     rng = np.random.default_rng(4)
     pairs = rng.integers(0, 50, (20, 20)) * (np.arange(20)[:, None] % 2 == np.arange(20) % 2)
