@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.llm import chat, contamination, language_model, licences, mixing, nearest, quality, repeats, simhash, warc
+from surgeline.llm import chat, contamination, language_model, licences, lines, mixing, nearest, quality, repeats, simhash, warc
 from surgeline.session import run_folder
 from surgeline.sources.tables import table_path
 
@@ -83,3 +83,9 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
 def find_licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Paragraphs of all documents that state a licence, with its family."""
     return licences.find_licences(_table(spark, root, "documents"))
+
+
+def drop_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier document has too."""
+    kept = lines.drop_shared_lines(_table(spark, root, "documents"), min_chars=10, min_docs=2)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
