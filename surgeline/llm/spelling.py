@@ -42,12 +42,18 @@ def word_counts(docs: DataFrame, min_chars: int = 7, min_count: int = 2) -> Data
     run = re.compile(f"[{LETTERS}]{{{min_chars},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = Counter()
-            for text in batch.column(0):
-                # bytes.lower() changes A-Z only
-                seen.update(run.findall(text.as_py().lower().decode("utf-8", "replace")))
-            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        seen = Counter()
+
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+        for text in (text for batch in batches for text in batch.column(0)):
+            # bytes.lower() changes A-Z only
+            seen.update(run.findall(text.as_py().lower().decode("utf-8", "replace")))
+            if len(seen) >= _ROWS:
+                yield table()
+                seen.clear()
+        yield table()
 
     texts = docs.select(F.col("text").cast("binary").alias("text")).where("text is not null")
     counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
