@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.functions.scalars import finite_or_zero
+from surgeline.operators.neighbours import nearest_others
 from surgeline.schemas import FEATURES
 
 CUTOFF = dt.datetime(2020, 5, 29, tzinfo=dt.timezone.utc)
-HASH_BLOCKS = 4096
 
 
 def cutoff_literal(cutoff: dt.datetime = CUTOFF) -> Column:
@@ -36,15 +36,17 @@ def split_by_date(df: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame:
 
 
 def ordered_positions(
-    df: DataFrame, partition: Sequence[str], block: Column, order: Sequence[Column]
+    df: DataFrame, partition: Sequence[str], block: Column, order: Sequence[Column], size: Column | None = None
 ) -> DataFrame:
     """Adds ``_pos`` (1-based rank by ``block`` then ``order`` within ``partition``) and ``_n``.
 
-    ``block`` must be monotone in the order (e.g. the day of the ordering timestamp).
+    ``block`` must be monotone in the order (e.g. the day of the ordering timestamp). With
+    ``size``, a row counts as so many rows, and ``_pos`` is the rank of its last one.
     """
+    size = F.lit(1) if size is None else size
     partition = list(partition)
     blocked = df.withColumn("_block", block)
-    sizes = blocked.groupBy(*partition, "_block").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = blocked.groupBy(*partition, "_block").agg(F.sum(size).alias("_size"))
     before = Window.partitionBy(*partition).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(
         *partition,
@@ -52,8 +54,8 @@ def ordered_positions(
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(Window.partitionBy(*partition)).alias("_n"),
     )
-    inner = Window.partitionBy(*partition, "_block").orderBy(*order)
-    ranked = blocked.withColumn("_rn", F.row_number().over(inner))
+    inner = Window.partitionBy(*partition, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = blocked.withColumn("_rn", F.sum(size).over(inner))
     return (
         ranked.join(sizes, [*partition, "_block"], "inner")
         .withColumn("_pos", F.col("_offset") + F.col("_rn"))
@@ -165,69 +167,34 @@ def class_weights(train: DataFrame, by: Sequence[str] = ("resolution",)) -> Data
     )
 
 
-def nearest_minority(minority: DataFrame, by: Sequence[str], k: int = 5) -> DataFrame:
-    """Each minority row's ``k`` nearest other minority rows (Euclidean in ``z``) within its group.
-
-    Rows need ``_mid`` (a unique id) and ``z``. Only minority rows are paired, and there is
-    one labelled bucket per registered event, so the pairs grow with the event registry, not
-    with the trade or feature volume. Returns ``by, _mid, z, _nbrs`` (array of neighbour z).
-    """
-    by = list(by)
-    a = minority.select(*by, F.col("_mid").alias("_a"), F.col("z").alias("_za"))
-    b = minority.select(*by, F.col("_mid").alias("_b"), F.col("z").alias("_zb"))
-    pairs = a.join(b, by, "inner").where(F.col("_a") != F.col("_b"))
-    dist = F.aggregate(
-        F.zip_with("_za", "_zb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v
-    )
-    ranked = pairs.withColumn("_d", dist).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*by, "_a").orderBy("_d", "_b"))
-    )
-    near = ranked.where(F.col("_r") <= k).groupBy(*by, "_a").agg(
-        F.collect_list(F.struct("_r", "_zb")).alias("_n")
-    )
-    return near.select(
-        *by,
-        F.col("_a").alias("_mid"),
-        F.transform(F.array_sort("_n"), lambda s: s["_zb"]).alias("_nbrs"),
-    )
+#: Synthetic rows that one task makes at a time.
+SMOTE_BLOCK = 4096
 
 
 def smote(train: DataFrame, by: Sequence[str] = ("resolution",), k: int = 5, seed: int = 42) -> DataFrame:
     """Training rows plus synthetic pump rows until both classes are equally large per group.
 
-    Each synthetic row is ``a + u (b - a)``: ``a`` a random pump row, ``b`` one of its ``k``
-    nearest other pump rows (fewer when the group has fewer), ``u`` uniform in [0, 1]
-    (Chawla et al., 2002). Groups with fewer than two pump rows get none. Synthetic rows are
-    numbered with ``range`` over all groups at once, so generation spreads across tasks.
+    Each synthetic row is ``a + u (b - a)``: ``a`` a pump row, ``b`` one of its ``k`` nearest other
+    pump rows (fewer when the group has fewer), ``u`` in [0, 1) (Chawla et al., 2002). Groups with fewer
+    than two pump rows get none. Pump rows take equal parts of the synthetic rows; ``b`` and ``u`` are
+    drawn by a seeded hash, so a task that is run again makes the same rows.
     """
     by = list(by)
-    spark = train.sparkSession
     base = train.select(*by, "gt", F.lit(False).alias("synthetic"), "z")
-    minority = train.where(F.col("gt") == 1).select(*by, "z").withColumn("_mid", F.monotonically_increasing_id())
-    minority = minority.withColumn("_idx", F.row_number().over(Window.partitionBy(*by).orderBy("_mid")) - 1)
-    counts = train.groupBy(*by).agg(
-        F.count_if(F.col("gt") == 1).alias("_pos"), F.count_if(F.col("gt") == 0).alias("_neg")
-    ).where((F.col("_pos") >= 2) & (F.col("_neg") > F.col("_pos")))
-    need = counts.withColumn("_need", F.col("_neg") - F.col("_pos"))
-    cum = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-    need = need.withColumns({"_end": F.sum("_need").over(cum)}).withColumn("_start", F.col("_end") - F.col("_need"))
-    plan = need.select(*by, "_pos", "_start", "_end").collect()
-    if not plan:
-        return base
-    total = plan[-1]["_end"]
-    ranges = spark.createDataFrame([tuple(r) for r in plan], need.select(*by, "_pos", "_start", "_end").schema)
-    ids = spark.range(total).withColumnRenamed("id", "_sid")
-    draws = ids.join(F.broadcast(ranges), (F.col("_sid") >= F.col("_start")) & (F.col("_sid") < F.col("_end")))
-    draws = draws.withColumns(
-        {
-            "_idx": F.floor(F.rand(seed) * F.col("_pos")).cast("long"),
-            "_pick": F.rand(seed + 1),
-            "_u": F.rand(seed + 2),
-        }
-    )
-    near = nearest_minority(minority, by, k).join(minority.select(*by, "_mid", "_idx", "z"), [*by, "_mid"], "inner")
-    joined = draws.join(near, [*by, "_idx"], "inner")
-    b = F.element_at("_nbrs", (F.floor(F.col("_pick") * F.size("_nbrs")) + 1).cast("int"))
-    z = F.zip_with("z", b, lambda x, y: x + F.col("_u") * (y - x))
-    synthetic = joined.select(*by, F.lit(1).alias("gt"), F.lit(True).alias("synthetic"), z.alias("z"))
-    return base.unionByName(synthetic)
+    missing = train.groupBy(*by).agg((F.count_if(F.col("gt") == 0) - F.count_if(F.col("gt") == 1)).alias("_missing"))
+    near = nearest_others(train.where(F.col("gt") == 1), by, k)
+    h = F.xxhash64(F.lit(seed), F.col("z"))
+    placed = ordered_positions(near.withColumn("_h", h), by, F.shiftrightunsigned(F.col("_h"), 64 - 12), [F.col("_h"), F.col("z")], F.col("copies"))
+    placed = placed.join(missing.where("_missing > 0"), by)
+    upto = [F.floor(pos * F.col("_missing") / F.col("_n")) for pos in (F.col("_pos") - F.col("copies"), F.col("_pos"))]
+    shares = placed.select(*by, "z", "near", upto[0].alias("_from"), upto[1].alias("_to")).where("_from < _to")
+    # few pump rows may have very many rows to make: blocks spread them over tasks
+    blocks = shares.withColumn("_from", F.explode(F.sequence("_from", F.col("_to") - 1, F.lit(SMOTE_BLOCK)))).repartition(*by, "_from")
+    last = F.least(F.col("_to"), F.col("_from") + SMOTE_BLOCK) - 1
+    draws = blocks.withColumn("_i", F.explode(F.sequence("_from", last)))
+    draws = draws.withColumns({
+        "_b": F.get("near", F.pmod(F.xxhash64(F.lit(seed), "_i", "z"), F.size("near")).cast("int")),
+        "_u": F.shiftrightunsigned(F.xxhash64("_i", F.lit(seed), "z"), 11) / F.lit(float(1 << 53)),
+    })
+    z = F.zip_with("z", "_b", lambda x, y: x + F.col("_u") * (y - x))
+    return base.unionByName(draws.select(*by, F.lit(1).alias("gt"), F.lit(True).alias("synthetic"), z.alias("z")))

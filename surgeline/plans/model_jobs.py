@@ -223,7 +223,10 @@ def _scored(models: dict, res: str, rows: DataFrame) -> DataFrame:
 
 
 def score_replay_files(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:
-    """Pump probability and risk tier of every bucket of every replay file at 5 s and 25 s."""
+    """Pump probability and risk tier of every bucket of every replay file at 5 s and 25 s.
+
+    Without a saved detector for a resolution, its probabilities are 0.
+    """
     use_utc(spark)
     model_root = model_root or run_folder(spark, "detectors")
     fit_detectors(spark, root, model_root)
@@ -234,7 +237,8 @@ def score_replay_files(spark: SparkSession, root: str, model_root: str | None =
         feats = replay_feature_rows(lines, seconds, n).withColumns(
             {"pump_index": F.lit(0), "resolution": F.lit(res)}
         )
-        parts.append(_scored(models, res, feats).select("file_name", "resolution", "date", "prob"))
+        scored = _scored(models, res, feats) if res in models else feats.withColumn("prob", F.lit(0.0))
+        parts.append(scored.select("file_name", "resolution", "date", "prob"))
     out = parts[0].unionByName(parts[1])
     return out.select("file_name", "resolution", "date", F.col("prob").alias("prediction_prob"),
                       risk_tier(F.col("prob")).alias("tier"))

@@ -1,6 +1,7 @@
 """A hand-computed example: one symbol, 5 s buckets, long and price windows of 2 bars."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,9 +57,7 @@ def test_offline(buys):
 
 
 def test_replay(buys):
-    profile = REPLAY.at(5, 2)
-    profile = FeatureProfile(profile.name, 5, 2, 2, profile.dense, profile.volume, profile.full_windows, profile.pad,
-                             profile.missing_to_zero, profile.inf_to_zero)
+    profile = replace(REPLAY.at(5, 2), price_n=2)
     dense = B.densify(B.buy_bars(buys, ["symbol"], 5), ["symbol"], 5)
     rows = FE.replay_features(dense, ["symbol"], profile).orderBy("date").collect()
     assert [round(r.avg_volume, 6) for r in rows] == [0.0, -0.333333, -0.75, 5.0, 0.333333]
