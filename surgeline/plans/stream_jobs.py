@@ -19,9 +19,8 @@ from surgeline.streaming import live as L
 
 
 def trade_source(root: str) -> str:
-    """The trade table as a file-stream path (a glob, since the stream source lists folders)."""
-    path = table_path(root, "trades")
-    return path[: -len(".parquet")] + "[.]parquet"
+    """The trade table as a file-stream path."""
+    return SIO.file_glob(table_path(root, "trades"))
 
 
 def _corrected(spark: SparkSession, source: str, out: str, step, schema: StructType, keys: list[str],

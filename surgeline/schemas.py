@@ -96,6 +96,26 @@ REPLAY_LINES = _struct(
     ("line", StringType()),
 )
 
+# Trades as the live poller received them; the rows of one poll share ``received_at``.
+LIVE_POLLS = _struct(
+    ("row_id", LongType()),
+    ("received_at", TimestampType()),
+    ("symbol", StringType()),
+    ("trade_id", LongType()),
+    ("timestamp", LongType()),
+    ("side", StringType()),
+    ("price", DoubleType()),
+    ("amount", DoubleType()),
+)
+
+# 25 s feature tables of coins with several registered events.
+REPEAT_EPISODES = _struct(
+    ("symbol", StringType()),
+    ("event_time", TimestampType()),
+    ("date", TimestampType()),
+    *[(name, DoubleType()) for name in MARKET_FEATURES],
+)
+
 # Raw per-event trade CSV files, as the exchange export writes them.
 TRADE_CSV = _struct(
     ("trade_id", LongType()),
@@ -136,6 +156,8 @@ TABLES = {
     "annotations": ANNOTATIONS,
     "view_cursors": VIEW_CURSORS,
     "replay_lines": REPLAY_LINES,
+    "live_polls": LIVE_POLLS,
+    "repeat_episodes": REPEAT_EPISODES,
 }
 
 __all__ = [
@@ -144,10 +166,12 @@ __all__ = [
     "CLOCK_FEATURES",
     "FEATURES",
     "FEATURE_HISTORY",
+    "LIVE_POLLS",
     "MARKET_FEATURES",
     "PUMP_EVENTS",
     "QUARANTINE",
     "REPLAY_LINES",
+    "REPEAT_EPISODES",
     "RESOLUTIONS",
     "SCORED_BUCKETS",
     "STORED_TRADES",

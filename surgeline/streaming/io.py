@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from surgeline.schemas import TRADES
 
 
-def trade_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trade rows arriving as parquet files under ``path`` (a folder or glob)."""
-    reader = spark.readStream.schema(TRADES)
+def file_glob(path: str) -> str:
+    """One parquet file as a path for a file stream, which lists folders and globs."""
+    return path.removesuffix(".parquet") + "[.]parquet"
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows arriving as parquet files under ``path`` (a folder or glob)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
+def trade_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw trade rows arriving as parquet files under ``path`` (a folder or glob)."""
+    return file_stream(spark, path, TRADES, max_files_per_trigger)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

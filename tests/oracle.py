@@ -16,6 +16,8 @@ TABLE_NAMES = [
     "annotations",
     "view_cursors",
     "replay_lines",
+    "live_polls",
+    "repeat_episodes",
 ]
 
 
