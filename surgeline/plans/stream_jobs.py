@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from surgeline.operators.profiles import LIVE
+from surgeline.plans import model_jobs
 from surgeline.schemas import MARKET_FEATURES, STORED_TRADES
 from surgeline.session import run_folder, use_utc
 from surgeline.sources.tables import table_path
@@ -23,13 +24,16 @@ def trade_source(root: str) -> str:
     return SIO.file_glob(table_path(root, "trades"))
 
 
-def _corrected(spark: SparkSession, source: str, out: str, step, schema: StructType, keys: list[str],
-               max_files_per_trigger: int | None) -> DataFrame:
-    """Runs ``step`` on every new micro-batch of ``source``; the newest version of each row it ever wrote."""
+def _corrected(spark: SparkSession, source: str, out: str, keep, step, schema: StructType, keys: list[str],
+               max_files_per_trigger: int | None, reads: int = 1) -> DataFrame:
+    """Takes in what is new at ``source``; the newest version of each row ever written.
+
+    ``keep`` turns the stream of trades into what its state says of them, and ``step`` each micro-batch of that into rows.
+    """
     use_utc(spark)
     SIO.ensure_folder(spark, f"{out}/sink")
-    raw = SIO.trade_stream(spark, source, max_files_per_trigger)
-    SIO.run_until_drained(raw.writeStream.foreachBatch(SIO.batch_sink(f"{out}/sink", step)), f"{out}/checkpoint")
+    kept = keep(SIO.trade_stream(spark, source, max_files_per_trigger))
+    SIO.run_until_drained(kept.writeStream.foreachBatch(SIO.batch_sink(f"{out}/sink", step, reads)), f"{out}/checkpoint")
     versions = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(f"{out}/sink")
     return L.newest(versions, keys).select(*schema.fieldNames())
 
@@ -81,8 +85,7 @@ CANDLE_SCHEMA = _schema(
 
 
 def bars_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    step = L.bars_step(f"{out}/trades")
-    return _corrected(spark, source, out, step, BARS_SCHEMA, ["symbol", "date"], max_files_per_trigger)
+    return _corrected(spark, source, out, lambda raw: L.touched_windows(raw, 5), L.window_bars, BARS_SCHEMA, ["symbol", "date"], max_files_per_trigger)
 
 
 def stream_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -91,8 +94,7 @@ def stream_bars(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def candles_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    step = L.candles_step(f"{out}/trades")
-    return _corrected(spark, source, out, step, CANDLE_SCHEMA, ["symbol", "minute"], max_files_per_trigger)
+    return _corrected(spark, source, out, lambda raw: L.touched_windows(raw, 60), L.window_candles, CANDLE_SCHEMA, ["symbol", "minute"], max_files_per_trigger)
 
 
 def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -104,8 +106,7 @@ FEATURE_SCHEMA = _schema(("symbol", StringType()), ("date", TimestampType()), *[
 
 
 def features_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    step = L.features_step(out, LIVE)
-    return _corrected(spark, source, out, step, FEATURE_SCHEMA, ["symbol", "date"], max_files_per_trigger)
+    return _corrected(spark, source, out, lambda raw: L.live_features(raw, LIVE), None, FEATURE_SCHEMA, ["symbol", "date"], max_files_per_trigger)
 
 
 def stream_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -113,32 +114,24 @@ def stream_features(spark: SparkSession, root: str, out: str | None = None) -> D
     return features_stream(spark, trade_source(root), out or run_folder(spark, "stream_features"))
 
 
-def alerts_stream(spark: SparkSession, source: str, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the live detector over the trade stream; returns every symbol's latest status."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from surgeline.plans import model_jobs
+ALERT_SCHEMA = _schema(("symbol", StringType()), ("resolution", StringType()), ("status", StringType()), ("prob", DoubleType()))
 
-    use_utc(spark)
-    model_root = f"{out}/detectors"
-    model_jobs.fit_detectors(spark, root, model_root)
-    models = model_jobs.saved_detectors(spark, model_root)
-    raw = SIO.trade_stream(spark, source, max_files_per_trigger)
-    step = L.alert_batch(f"{out}/buffer", f"{out}/alerts", models, model_jobs.detection_statuses)
-    SIO.run_until_drained(raw.writeStream.foreachBatch(step), f"{out}/checkpoint")
-    SIO.ensure_folder(spark, f"{out}/alerts")
-    alerts = spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
-    newest = Window.partitionBy("symbol", "resolution").orderBy(F.col("batch_id").desc())
-    return alerts.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
 
+def alerts_stream(spark: SparkSession, source: str, model_root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs the detectors saved at ``model_root`` over the trade stream; returns every symbol's latest status.
 
-ALERT_SCHEMA = _schema(
-    ("symbol", StringType()), ("resolution", StringType()), ("status", StringType()), ("prob", DoubleType()),
-    ("batch_id", LongType()),
-)
+    The buffer reaches back as far as the longest frame of a detector does.
+    """
+    step = L.alerts_step(model_jobs.saved_detectors(spark, model_root), model_jobs.detection_statuses)
+    minutes = max(seconds * (n + 1) for _, seconds, n in model_jobs.SCORED_RESOLUTIONS) / 60
+    return _corrected(
+        spark, source, out, lambda raw: L.recent_trades(raw, minutes), step, ALERT_SCHEMA, ["symbol", "resolution"], max_files_per_trigger,
+        reads=2,
+    )
 
 
 def live_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Gate, featurize and score every symbol's live trades at 5 and 25 s; latest status per symbol."""
-    return alerts_stream(spark, trade_source(root), root, out or run_folder(spark, "live_alerts"))
+    out = out or run_folder(spark, "live_alerts")
+    model_jobs.fit_detectors(spark, root, f"{out}/detectors")
+    return alerts_stream(spark, trade_source(root), f"{out}/detectors", out)

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from surgeline.schemas import TRADES
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def file_glob(path: str) -> str:
     """One parquet file as a path for a file stream, which lists folders and globs."""
     return path.removesuffix(".parquet") + "[.]parquet"
@@ -38,11 +41,12 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(p)
 
 
-def batch_sink(path: str, transform=None):
+def batch_sink(path: str, transform=None, reads: int = 1):
     """A ``foreachBatch`` function writing batch ``i`` to ``<path>/batch_id=<i>`` exactly once.
 
     A batch whose folder was committed (``_SUCCESS``) is skipped when a restart replays it; a
-    folder left half-written by a failed attempt of the same batch is replaced.
+    folder left half-written by a failed attempt of the same batch is replaced. A batch that
+    ``transform`` reads more than once (``reads``) is held meanwhile, so that its state is worked on once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -51,14 +55,21 @@ def batch_sink(path: str, transform=None):
         done, fs = _fs(spark, f"{target}/_SUCCESS")
         if fs.exists(done):
             return
+        if reads > 1:
+            batch.persist()
         out = transform(batch, batch_id) if transform is not None else batch
         out.write.mode("overwrite").parquet(target)
+        batch.unpersist()
 
     return write
 
 
 def run_until_drained(writer, checkpoint: str) -> None:
-    """Runs a stream writer over everything available now, from its checkpoint, then stops."""
+    """Runs a stream writer over everything available now, from its checkpoint, then stops.
+
+    State lies on executors' disks, so a long history takes no memory.
+    """
+    SparkSession.active().conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -5,24 +5,25 @@
   for the episodes a batch touches.
 * :func:`live_dedupe` -- drops rows seen again under the live key (symbol, time, price,
   amount) with Spark's state store.
-* :func:`bars_step`, :func:`candles_step`, :func:`features_step` -- what a micro-batch changes: whole
-  windows, computed from all of their trades so far. A late trade so gives a corrected version
-  of rows that were emitted before, and :func:`newest` keeps the last version of each.
+* :func:`touched_windows`, :func:`live_features` -- what a micro-batch changes: whole windows, computed
+  from all of their trades so far. A late trade so gives a corrected version of rows that were
+  emitted before, and :func:`newest` keeps the last version of each.
+* :func:`recent_trades` -- the buffer that the live detector looks at.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import LongType, StructField, StructType
 
-from surgeline.functions.scalars import relative_change
-from surgeline.operators.bars import bucket_ms, buy_bars, densify, ohlcv
-from surgeline.operators.features import rolling_statistics
+from surgeline.operators.bars import buy_bars, ohlcv
 from surgeline.operators.profiles import FeatureProfile
-from surgeline.operators.rolling import forward_filled, series_window
 from surgeline.schemas import MARKET_FEATURES
 from surgeline.sources import trades as TR
+from surgeline.streaming.state import LiveFeatures, RecentTrades, WindowTrades
+
 
 def usable_stream(raw: DataFrame) -> DataFrame:
     """Usable trades with ``ms``, ``time`` and ``quote_volume`` (no copies removed yet)."""
@@ -75,49 +76,33 @@ def live_dedupe(raw: DataFrame, delay: str | None = None) -> DataFrame:
     )
 
 
-WINDOWED_TRADES = StructType(
-    [StructField(n, t) for n, t in (
-        ("symbol", StringType()), ("trade_id", LongType()), ("ms", LongType()), ("side", StringType()), ("price", DoubleType()),
-        ("amount", DoubleType()), ("quote_volume", DoubleType()), ("batch_id", LongType()), ("day", DateType()),
-    )]
-)
-
+#: Windows end where blocks of trades do, so one block holds a window's trades.
+TRADES_OUT = "symbol string, trade_id long, ms long, side string, price double, amount double"
 
-def touched_windows(batch: DataFrame, batch_id: int, store: str, seconds: int) -> DataFrame:
-    """All trades so far, one per symbol and trade id, of the windows that a micro-batch adds to.
 
-    The batch's trades are stored by day first, so a window is complete however late a trade
-    comes, and only the days in the batch are read back.
-    """
-    spark = batch.sparkSession
-    columns = [c for c in WINDOWED_TRADES.fieldNames() if c not in ("batch_id", "day")]
-    fresh = TR.unique_trades(batch).select(*columns, F.to_date("time").alias("day"))
-    fresh.write.mode("overwrite").partitionBy("day").parquet(f"{store}/batch_id={batch_id}")
-    held = spark.read.schema(WINDOWED_TRADES).parquet(store).withColumn("bucket_ms", bucket_ms("ms", seconds * 1000))
-    new = held.where(F.col("batch_id") == batch_id)
-    days = [r["day"] for r in new.select("day").distinct().collect()]
-    windows = new.select("symbol", "bucket_ms").distinct()
-    held = held.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
-    return held.join(windows, ["symbol", "bucket_ms"], "left_semi").dropDuplicates(["symbol", "trade_id"])
+def _with_state(raw: DataFrame, processor: StatefulProcessor, schema: str) -> DataFrame:
+    """``processor`` run on the usable trades of each symbol. A copy of a trade changes nothing."""
+    trades = usable_stream(raw).where("symbol is not null").select("symbol", "trade_id", "ms", "side", "price", "amount")
+    return trades.groupBy("symbol").transformWithStateInPandas(processor, schema, "Append", "None")
 
 
-def bars_step(store: str, seconds: int = 5):
-    """Buy bars with rush counts of every window that a batch touches, in their newest version."""
+def touched_windows(raw: DataFrame, seconds: int) -> DataFrame:
+    """All trades so far of the windows that a micro-batch adds to, however late its trades come."""
+    return _with_state(raw, WindowTrades(seconds), TRADES_OUT)
 
-    def bars(batch: DataFrame, batch_id: int) -> DataFrame:
-        trades = touched_windows(batch, batch_id, store, seconds)
-        return buy_bars(trades.where(F.col("side") == "buy"), ["symbol"], seconds)
 
-    return bars
+def _valued(batch: DataFrame) -> DataFrame:
+    return batch.withColumns({"time": F.timestamp_millis("ms"), "quote_volume": F.col("price") * F.col("amount")})
 
 
-def candles_step(store: str):
-    """One-minute candles of every minute that a batch touches, in their newest version."""
+def window_bars(trades: DataFrame, batch_id: int) -> DataFrame:
+    """Buy bars with rush counts of the :func:`touched_windows` of a batch, in their newest version."""
+    return buy_bars(_valued(trades).where(F.col("side") == "buy"), ["symbol"], 5)
 
-    def candles(batch: DataFrame, batch_id: int) -> DataFrame:
-        return ohlcv(touched_windows(batch, batch_id, store, 60), ["symbol"], 60, fill_gaps=False)
 
-    return candles
+def window_candles(trades: DataFrame, batch_id: int) -> DataFrame:
+    """One-minute candles of the :func:`touched_windows` of a batch, in their newest version."""
+    return ohlcv(_valued(trades), ["symbol"], 60, fill_gaps=False)
 
 
 def newest(versions: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,109 +111,25 @@ def newest(versions: DataFrame, keys: list[str]) -> DataFrame:
     return versions.withColumn("_version", F.row_number().over(order)).where(F.col("_version") == 1).drop("_version")
 
 
-_LONGS = ("bucket_ms", "buys", "rush", "priced", "batch_id")
-_DOUBLES = ("quote_volume", "amount", "price_sum", "mean_price", "max_price")
-BAR_VERSIONS = StructType(
-    [StructField("symbol", StringType()), *[StructField(c, LongType()) for c in _LONGS], *[StructField(c, DoubleType()) for c in _DOUBLES]]
-)
-#: Where a symbol's features stand after a batch: what later batches go on from.
-FEATURE_STATE = StructType(
-    [StructField(c, LongType()) for c in ("changed_ms", "first_ms", "last_ms")] + [StructField(f, DoubleType()) for f in MARKET_FEATURES]
-)
-FEATURE_VERSIONS = StructType(
-    [StructField("symbol", StringType()), StructField("date", TimestampType())]
-    + [StructField(f, DoubleType()) for f in MARKET_FEATURES]
-    + [StructField("state", FEATURE_STATE), StructField("batch_id", LongType())]
-)
-
-
-def _resume_from(states: DataFrame, changed: DataFrame) -> DataFrame:
-    """Per changed symbol the newest state from before its first change (null: start over).
-
-    A state is void once a later batch has changed a bar that it covers.
-    """
-    later = Window.partitionBy("symbol").orderBy(F.col("batch_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    past = states.select("symbol", "batch_id", "state").withColumn("_voided_ms", F.min("state.changed_ms").over(later))
-    past = past.join(changed, "symbol").where(
-        F.col("state.last_ms") < F.least(F.coalesce("_voided_ms", "changed_ms"), F.col("changed_ms"))
-    )
-    return changed.join(past.groupBy("symbol").agg(F.max_by("state", "state.last_ms").alias("from")), "symbol", "left")
-
+def live_features(raw: DataFrame, profile: FeatureProfile) -> DataFrame:
+    """Live-profile features of every dense bucket that a micro-batch adds or changes, per symbol.
 
-def features_step(out: str, profile: FeatureProfile):
-    """Live-profile features of every dense bucket from a batch's first change on, per symbol.
-
-    In order, a batch only adds rows: they need the last ``n`` bars and the filled statistics of
-    the last bucket, which its row carries as ``state``. A late trade goes back to the newest
-    state from before it and emits corrected rows from there.
+    In order, a batch only adds rows. A late trade gives corrected rows from its bucket on, until nothing
+    differs from what was sent before.
     """
-    width, n = profile.seconds * 1000, profile.n
-    make_bars = bars_step(f"{out}/trades", profile.seconds)
-
-    def features(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        make_bars(batch, batch_id).drop("date").write.mode("overwrite").parquet(f"{out}/bars/batch_id={batch_id}")
-        bars = spark.read.schema(BAR_VERSIONS).parquet(f"{out}/bars").where(F.col("batch_id") <= batch_id)
-        changed = bars.where(F.col("batch_id") == batch_id).groupBy("symbol").agg(F.min("bucket_ms").alias("changed_ms"))
-        done = spark.read.schema(FEATURE_VERSIONS).parquet(f"{out}/sink").where(F.col("state").isNotNull() & (F.col("batch_id") < batch_id))
-        start = _resume_from(done, changed)
-        tail_ms = F.greatest(F.col("from.last_ms") - (n - 1) * width, F.col("from.first_ms"))
-        tail = bars.join(start, "symbol").where(F.coalesce(F.col("bucket_ms") >= tail_ms, F.lit(True)))
-        tail = newest(tail, ["symbol", "bucket_ms"]).drop("changed_ms", "from", "batch_id")
-        # the tail may begin with empty buckets, which count in the frames like any other
-        opening = start.where(F.col("from").isNotNull()).select("symbol", tail_ms.alias("bucket_ms"))
-        opening = opening.join(tail.select("symbol", "bucket_ms"), ["symbol", "bucket_ms"], "left_anti")
-        zeros = {c: F.lit(0).cast("long") for c in ("buys", "rush", "priced")} | {c: F.lit(0.0) for c in ("quote_volume", "amount", "price_sum")}
-        tail = tail.unionByName(opening.withColumns(zeros), allowMissingColumns=True)
-
-        # few bars here, very many empty buckets below: the number keeps Spark from putting all symbols into one task
-        tail = tail.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "symbol")
-        by_time = series_window(["symbol"])
-        stats = rolling_statistics(densify(tail, ["symbol"], profile.seconds), ["symbol"], profile).join(start, "symbol")
-        filled = stats.withColumns({f: F.coalesce(forward_filled(f, by_time), F.col(f"from.{f}")) for f in MARKET_FEATURES})
-        change = {f"_{f}": F.coalesce(relative_change(F.col(f), F.lag(f).over(by_time)), F.lit(0.0)) for f in MARKET_FEATURES}
-        whole = Window.partitionBy("symbol")
-        rows = filled.withColumns(change | {"_last": F.max("bucket_ms").over(whole), "_first": F.min("bucket_ms").over(whole)})
-        state = F.struct(
-            "changed_ms", F.coalesce("from.first_ms", "_first").alias("first_ms"), F.col("_last").alias("last_ms"), *MARKET_FEATURES
-        )
-        return rows.where(F.coalesce(F.col("bucket_ms") > F.col("from.last_ms"), F.lit(True))).select(
-            "symbol", "date", *[F.col(f"_{f}").alias(f) for f in MARKET_FEATURES],
-            F.when(F.col("bucket_ms") == F.col("_last"), state).alias("state"),
-        )
-
-    return features
+    features = ", ".join(f"{f} double" for f in MARKET_FEATURES)
+    return _with_state(raw, LiveFeatures(profile), f"symbol string, date timestamp, {features}")
 
 
-def alert_batch(buffer: str, alerts: str, models: dict, detect):
-    """``foreachBatch`` step of the live detector.
+def recent_trades(raw: DataFrame, minutes: float) -> DataFrame:
+    """The trades of the last ``minutes`` of every symbol that a micro-batch brings trades of."""
+    return _with_state(raw, RecentTrades(minutes), TRADES_OUT)
 
-    New usable trades (one per symbol and trade id) are appended to the ``buffer`` table; the
-    symbols the batch touched are then re-evaluated over their buffered trades with
-    ``detect(trades, models)`` and their statuses appended to ``alerts`` with the batch id.
-    Both writes are skipped when a restart replays a committed batch.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        from surgeline.streaming.io import _fs, ensure_folder
+def alerts_step(models: dict, detect):
+    """Statuses from ``detect(trades, models)`` over the :func:`recent_trades` of a batch."""
 
-        spark = batch.sparkSession
-        done, fs = _fs(spark, f"{alerts}/batch_id={batch_id}/_SUCCESS")
-        if fs.exists(done):
-            return
-        fresh = TR.unique_trades(batch, per=["symbol"]).persist()
-        symbols = fresh.select("symbol").distinct()
-        ensure_folder(spark, buffer)
-        schema = StructType(
-            [StructField(f.name, f.dataType) for f in fresh.schema.fields] + [StructField("batch_id", LongType())]
-        )
-        stored = spark.read.schema(schema).parquet(buffer).where(F.col("batch_id") != batch_id).drop("batch_id")
-        new = fresh.join(stored.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{buffer}/batch_id={batch_id}")
-        held = spark.read.schema(schema).parquet(buffer).drop("batch_id").join(F.broadcast(symbols), "symbol", "left_semi")
-        detect(held, models).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{alerts}/batch_id={batch_id}"
-        )
-        fresh.unpersist()
+    def alerts(trades: DataFrame, batch_id: int) -> DataFrame:
+        return detect(_valued(trades), models)
 
-    return write
+    return alerts

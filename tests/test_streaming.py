@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from surgeline.plans import episode_jobs, reference_sql, stream_jobs, trade_jobs
+from surgeline.plans import audit_jobs, episode_jobs, model_jobs, reference_sql, stream_jobs, trade_jobs
 from surgeline.sources.tables import read_table
 from tests.oracle import assert_same, data_root
 
@@ -97,3 +97,21 @@ def test_features_equal_dense_live_profile(spark, scratch, newest_first):
     files = _landing_files(trades)
     got = _run_with_restart(spark, files[::-1] if newest_first else files, stream_jobs.features_stream)
     assert_same(got, reference_sql("stream_features"), scratch)
+
+
+def test_alerts_end_like_the_batch_statuses(spark, landing, scratch):
+    root, files = landing
+    model_jobs.fit_detectors(spark, root, scratch)
+    got = _run_with_restart(spark, files, lambda spark, land, out, n: stream_jobs.alerts_stream(spark, land, scratch, out, n))
+    want = model_jobs.detection_status(spark, root, scratch)
+    assert _rows(got, ["symbol", "resolution", "status"]) == _rows(want, ["symbol", "resolution", "status"])
+
+
+def test_late_buckets_do_not_depend_on_batches(spark):
+    root = data_root("sf0.001")
+    polls = read_table(spark, root, "live_polls")
+    land, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    polls.repartition(5, "row_id").write.mode("append").parquet(land)
+    got = audit_jobs.audit_feed(spark, land, read_table(spark, root, "trades"), out, max_files_per_trigger=2)
+    assert got.count() > 0
+    assert_same(got, reference_sql("stream_feature_gaps"), root)
