@@ -51,6 +51,7 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         "kept_sha256",
+        repeats.whole_characters(F.col("kept")).alias("text"),
     )
 
 

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
@@ -413,6 +413,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None
     )
 
 
+def whole_characters(kept: Column) -> Column:
+    """Bytes that are left of a text as text, without what is left of characters that were cut."""
+    return F.regexp_replace(F.make_valid_utf8(kept.cast("string")), "\ufffd+", "")
+
+
 def without_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """``docs`` with all of its columns, each text cut as in :func:`remove_repeats`.
 
@@ -422,7 +427,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None
     cut = remove_repeats(docs, min_bytes, min_words).where(F.size("removed") > 0)
     cut = cut.select(
         F.col("doc_id").alias("_row_id"), F.col("text_key").alias("_row_text"),
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd+", "").alias("_kept"),
+        whole_characters(F.col("kept")).alias("_kept"),
     ).dropDuplicates(["_row_id", "_row_text"])
     text_key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
     joined = docs.join(cut, docs["doc_id"].eqNullSafe(cut["_row_id"]) & (text_key == cut["_row_text"]), "left")
