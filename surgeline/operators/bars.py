@@ -17,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+DAY_MS = 86_400_000
+#: Buckets of a gap that are written out at a time.
+GAP_PIECE = 17_280
 BAR_COLUMNS = ["buys", "rush", "quote_volume", "amount", "mean_price", "max_price"]
 
 
@@ -97,21 +100,50 @@ def roll_up(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     return finish_bars(coarse)
 
 
+def with_adjacent(rows: DataFrame, keys: Sequence[str], order: str = "bucket_ms", **columns: tuple[str, int]) -> DataFrame:
+    """Adds values of the row before (step -1) or after (step 1) in each series: ``name=(column, step)``.
+
+    A series is worked on in days. The rows at a day's ends take theirs from a table with two rows for
+    each day, so a series of many years is spread over tasks.
+    """
+    keys = list(keys)
+    rows = rows.withColumn("_day", F.floor(F.col(order) / DAY_MS))
+    inside = Window.partitionBy(*keys, "_day").orderBy(order)
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    ends = rows.groupBy(*keys, "_day").agg(
+        *[(F.min_by if step > 0 else F.max_by)(column, order).alias(f"_{name}") for name, (column, step) in columns.items()]
+    )
+    ends = ends.withColumns({f"_{name}": F.lead(f"_{name}", step).over(by_day) for name, (_, step) in columns.items()})
+    rows = rows.withColumns({name: F.lead(column, step).over(inside) for name, (column, step) in columns.items()})
+    edge = {name: F.row_number().over(inside if step < 0 else Window.partitionBy(*keys, "_day").orderBy(F.desc(order))) == 1
+            for name, (_, step) in columns.items()}
+    rows = rows.withColumns({f"_at_{name}": at for name, at in edge.items()}).join(ends, [*keys, "_day"])
+    return rows.withColumns({name: F.when(F.col(f"_at_{name}"), F.col(f"_{name}")).otherwise(F.col(name)) for name in columns}).drop(
+        "_day", *[f"_{name}" for name in columns], *[f"_at_{name}" for name in columns]
+    )
+
+
+def through_gaps(bars: DataFrame, keys: Sequence[str], seconds: int, **columns: tuple[str, int]) -> DataFrame:
+    """Every bar once for each bucket (``dense_ms``) from its own up to the next bar of its series.
+
+    ``columns`` are added as in :func:`with_adjacent`. A long gap is written out in pieces.
+    """
+    width = seconds * 1000
+    bars = with_adjacent(bars, keys, _next_ms=("bucket_ms", 1), **columns)
+    bars = bars.withColumn("_last_ms", F.coalesce(F.col("_next_ms") - width, F.col("bucket_ms"))).drop("_next_ms")
+    piece = width * GAP_PIECE
+    bars = bars.withColumn("_from_ms", F.explode(F.sequence(F.col("bucket_ms"), F.col("_last_ms"), F.lit(piece))))
+    upto = F.least(F.col("_from_ms") + piece - width, F.col("_last_ms"))
+    return bars.withColumn("dense_ms", F.explode(F.sequence(F.col("_from_ms"), upto, F.lit(width)))).drop("_from_ms", "_last_ms")
+
+
 def densify(bars: DataFrame, keys: Sequence[str], seconds: int = 5) -> DataFrame:
     """Every bucket from each series' first bar to its last; added buckets are empty.
 
-    Each bar expands itself into the gap up to the next bar (``lead``), so no join is needed
-    and a long gap is produced next to the bar that opens it. Empty buckets have zero counts
-    and volumes and NULL prices.
+    Empty buckets have zero counts and volumes and NULL prices.
     """
     keys = list(keys)
-    width = seconds * 1000
-    w = Window.partitionBy(*keys).orderBy("bucket_ms")
-    with_next = bars.withColumn("_next_ms", F.lead("bucket_ms").over(w))
-    last_in_gap = F.coalesce(F.col("_next_ms") - width, F.col("bucket_ms"))
-    expanded = with_next.withColumn(
-        "dense_ms", F.explode(F.sequence(F.col("bucket_ms"), last_in_gap, F.lit(width)))
-    )
+    expanded = through_gaps(bars, keys, seconds)
     own = F.col("dense_ms") == F.col("bucket_ms")
     zero_long = F.lit(0).cast("bigint")
     return expanded.select(

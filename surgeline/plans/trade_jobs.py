@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surgeline.functions.scalars import clock_features
+from surgeline.functions.scalars import clock_features, relative_change
 from surgeline.functions.scalars import trade_intensity as trade_intensity_of
 from surgeline.operators import bars as B
 from surgeline.operators import cursors as C
@@ -188,10 +188,13 @@ def rolling_bar_stats(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def bar_relative_change(spark: SparkSession, root: str) -> DataFrame:
-    """Bar-to-bar relative change of the forward-filled mean price over dense bars."""
-    dense = B.densify(symbol_buy_bars(spark, root), ["symbol"], 5)
-    w = R.series_window(["symbol"])
-    return dense.select("symbol", "date", R.pct_change("mean_price", w, pad=True).alias("price_change"))
+    """Bar-to-bar relative change of the forward-filled mean price over dense bars.
+
+    An empty bucket repeats the price of the bar before the gap, so only bars need the one before them.
+    """
+    dense = B.through_gaps(symbol_buy_bars(spark, root), ["symbol"], 5, before=("mean_price", -1))
+    before = F.when(F.col("dense_ms") == F.col("bucket_ms"), F.col("before")).otherwise(F.col("mean_price"))
+    return dense.select("symbol", F.timestamp_millis("dense_ms").alias("date"), relative_change(F.col("mean_price"), before).alias("price_change"))
 
 
 def daily_symbol_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +238,6 @@ def daily_symbol_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def time_slice(spark: SparkSession, root: str) -> DataFrame:
     """The trades inside every replay cursor's window."""
-    cursors = read_table(spark, root, "view_cursors")
     return cursor_trades(spark, root)
 
 
