@@ -127,12 +127,15 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_trades(stored: DataFrame, path: str) -> None:
-    """Store trades partitioned by episode; a rewrite replaces only the episodes it holds."""
+    """Store trades partitioned by episode and file; a rewrite replaces only the files it holds.
+
+    Rebalancing gives small files one task and splits a large one over several.
+    """
     (
-        stored.repartition("coin", "event_time")
+        stored.hint("rebalance", "coin", "event_time", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("coin", "event_time")
+        .partitionBy("coin", "event_time", "file_name")
         .parquet(path)
     )
 
