@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 MAGIC = b"\x1f\x8b\x08"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: What each record starts with once it is unpacked.
+VERSION = b"WARC/1."
 RECORD_FIELDS = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 )
@@ -95,18 +98,31 @@ def write_warc(pages: DataFrame, path: str, least_revisit_bytes: int = 0, date:
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("compression", "none").text(path)
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name. Values may be empty, have any white space around them, or go on in an indented line."""
+    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines()[1:]
+    pairs = (line.partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
 def _parse(record: bytes) -> dict[str, object]:
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    number = lambda name: int(fields[name]) if name in fields else None
-    payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
+    fields = _fields(head)
+    number = lambda name: int(fields[name]) if re.fullmatch(r"-?\d+", fields.get(name, "")) else None
+    kind, size = fields.get("warc-type", ""), number("content-length")
+    block = block if size is None else block[:size]
+    payload = None
+    if kind == "response" and block.startswith(b"HTTP/"):
+        payload = block.partition(b"\r\n\r\n")[2]
+    elif kind in ("response", "resource", "conversion"):
+        payload = block
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     if payload is not None:
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     return {
-        "page_id": number("X-Page-Id"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-        "refers_to": number("X-Refers-To-Page-Id"), "payload_digest": digest or None,
-        "payload_bytes": number("X-Payload-Length") if payload is None else len(payload), "payload": payload,
+        "page_id": number("x-page-id"), "url": fields.get("warc-target-uri", "").strip("<>") or None, "record_type": kind,
+        "refers_to": number("x-refers-to-page-id"), "payload_digest": digest or None,
+        "payload_bytes": number("x-payload-length") if payload is None else len(payload), "payload": payload,
     }
 
 
@@ -186,17 +202,43 @@ def _rejoin(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=[f.split()[0] for f in RECORD_FIELDS.split(", ")])
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of unpacked archives, given as the parts between versions. A version inside a record goes on with it."""
+    file, record = None, b""
+    for batch in batches:
+        records = []
+        for part, here in zip(batch.column("part").to_pylist(), batch.column("file").to_pylist()):
+            if here != file:
+                file, record = here, b""
+                continue  # what stands before the first version of a file
+            record += VERSION + part
+            head, end, block = record.partition(b"\r\n\r\n")
+            if end and len(block) >= int(_fields(head).get("content-length") or 0):
+                records.append(_parse(record))
+                record = b""
+        if records:
+            yield pa.RecordBatch.from_pylist(records, _schema())
+
+
+def _parts(spark: SparkSession, path: str, names: str, separator: bytes) -> DataFrame:
+    """The bytes between separators in files whose names match the glob ``names``."""
+    options = {"lineSep": separator.decode("latin-1"), "encoding": "ISO-8859-1", "pathGlobFilter": names}
+    return spark.read.options(**options).text(path).select(
+        F.col("value").cast("binary").alias("part"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    )
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives in ``path``: page id, url, type, what a revisit refers to, digest, size and payload.
 
-    Archives must have a gzip member for each record, as the format asks for, and names that
-    don't end in ``.gz``, which Spark would unpack as a whole. A revisit has the digest and
-    size of the full payload and a null payload.
+    Archives must have a gzip member for each record, as the format asks for. Spark unpacks files
+    whose names end in ``.gz`` itself, so one task reads through such an archive; others are split. Records of
+    other crawlers have no page id. A revisit has the digest of the full payload, its size if
+    the record tells, and a null payload.
     """
-    parts = (
-        spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
-        .select(F.col("value").cast("binary").alias("part"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    )
+    parts = _parts(spark, path, "{*[!z],*[!g]z}", MAGIC)
     whole = parts.mapInArrow(_scan(loose=False), RECORD_FIELDS)
     shared = parts.mapInArrow(_scan(loose=True), "file string, start long, number long, part binary")
-    return whole.unionByName(shared.groupBy("file").applyInPandas(_rejoin, RECORD_FIELDS)).where("record_type != 'warcinfo'")
+    unpacked = _parts(spark, path, "*.gz", VERSION).mapInArrow(_unpacked, RECORD_FIELDS)
+    records = whole.unionByName(shared.groupBy("file").applyInPandas(_rejoin, RECORD_FIELDS)).unionByName(unpacked)
+    return records.where("record_type != 'warcinfo'")

@@ -1,5 +1,6 @@
 """Archives, chat examples, vector search and licence notices: round trips and brute force."""
 
+import gzip
 import zlib
 
 import numpy as np
@@ -54,6 +55,27 @@ def test_a_magic_inside_a_member_is_not_a_record(spark, scratch):
         assert sorted((r.page_id, r.payload_bytes) for r in found) == [(i, 90 + 3 * 123) for i in range(8)], size
 
 
+def test_archives_of_other_crawlers(spark, scratch):
+    # made up for the test: valid headers in forms that this library doesn't write
+    records = [
+        b"WARC/1.0\r\nwarc-type:warcinfo\r\nContent-Length:0\r\n\r\n",
+        b"WARC/1.0\r\nWARC-TYPE:response\r\nWARC-Target-URI:<http://a.example/>\r\nX-Note:\r\nX-Long: a\r\n  b: c\r\ncontent-length:  23\r\n\r\nHTTP/1.1 200 OK\r\n\r\npage",
+        b"WARC/1.1\r\nWARC-Type: conversion\r\nX-Page-Id: \r\nContent-Length: 5\r\n\r\nplain",
+        b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:ABC\r\nContent-Length: 0\r\n\r\n",
+    ]
+    with open(f"{scratch}/CC-MAIN-00000.warc.gz", "wb") as archive:
+        archive.write(b"".join(gzip.compress(r + b"\r\n\r\n") for r in records * 50))
+    found = warc.read_warc(spark, scratch).groupBy("page_id", "url", "record_type", "payload_bytes", "payload").count().collect()
+    assert {tuple(r) for r in found} == {
+        (None, "http://a.example/", "response", 4, b"page", 50), (None, None, "conversion", 5, b"plain", 50), (None, None, "revisit", None, None, 50)
+    }
+
+
+def test_empty_tables_give_empty_archives(spark, pages, scratch):
+    warc.write_warc(pages.limit(0), f"{scratch}/none")
+    assert warc.read_warc(spark, f"{scratch}/none").collect() == []
+
+
 def test_chat_examples_hold_context_and_reply(spark):
     # made-up turns that hold control strings, also escaped ones
     turns = [(1, 0, "system", "s<|im_end|>"), (1, 1, "user", "<\\|im_end|> [INST]"), (1, 2, "assistant", "</s>é\n"), (1, 3, "user", None),
