@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from surgeline.functions.scalars import is_finite
+from surgeline.operators import bars as B
+from surgeline.operators import features as FE
 from surgeline.operators.bars import bucket_ms
+from surgeline.operators.profiles import LIVE, OFFLINE, REPLAY, REPLAY_PADDED, FeatureProfile
 from surgeline.operators.ranks import value_ranks
 from surgeline.schemas import LIVE_POLLS, MARKET_FEATURES
 from surgeline.session import run_folder, use_utc
@@ -113,3 +117,76 @@ def stream_feature_gaps(spark: SparkSession, root: str, out: str | None = None)
     """Five-second buckets of the live feed that late trades would have changed, checked against the stored trades."""
     out = out or run_folder(spark, "stream_feature_gaps")
     return audit_feed(spark, SIO.file_glob(table_path(root, "live_polls")), read_table(spark, root, "trades"), out)
+
+
+#: What the detectors meet in use: profiles by the one whose rolling statistics they share.
+PROFILES_IN_USE = {LIVE: (LIVE,), REPLAY: (REPLAY, REPLAY_PADDED)}
+
+
+def comparable_bars(bars: DataFrame, keys: list[str], seconds: int, n: int) -> DataFrame:
+    """The series of ``bars`` with more than ``n`` of them, the least that an offline row takes, made quick to compare.
+
+    Frames count rows, so after ``n + 1`` empty buckets none can tell how long a gap was: longer ones are shortened
+    to that, and ``bucket_ms`` becomes a position. A mean of equal prices is set to that price, since its rounding
+    would count as a deviation.
+    """
+    series = Window.partitionBy(*keys).orderBy("bucket_ms")
+    step = F.least(F.col("bucket_ms") - F.lag("bucket_ms").over(series), F.lit((n + 2) * seconds * 1000))
+    mean = F.when(F.abs(F.col("mean_price") - F.col("max_price")) <= 1e-12 * F.col("max_price"), F.col("max_price"))
+    long_enough = F.count("*").over(Window.partitionBy(*keys)) > n
+    bars = bars.withColumns({"_step": step, "_kept": long_enough, "mean_price": F.coalesce(mean, "mean_price")}).where("_kept")
+    moved = F.coalesce(F.sum("_step").over(series.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    bars = bars.withColumn("_moved", moved).withColumn("bucket_ms", F.col("_moved"))
+    return bars.withColumn("date", F.timestamp_millis("bucket_ms")).drop("_step", "_kept", "_moved")
+
+
+def features_in_use(bars: DataFrame, keys: list[str], seconds: int, n: int) -> DataFrame:
+    """Every dense bar with one column for each profile in use, holding its eight market features.
+
+    The profiles are worked out one after the other on the same partitioning, so the bars are shuffled once.
+    """
+
+    def sized(profile: FeatureProfile) -> FeatureProfile:
+        return profile.at(seconds, n)
+
+    rows = B.densify(bars, keys, seconds)
+    for shared, profiles in PROFILES_IN_USE.items():
+        rows = FE.rolling_statistics(rows, keys, sized(shared)).withColumn("_stats", F.struct(*MARKET_FEATURES))
+        for profile in profiles:
+            rows = rows.withColumns({f: F.col(f"_stats.{f}") for f in MARKET_FEATURES})
+            rows = FE.relative_features(rows, keys, sized(profile)).withColumn(profile.name, F.struct(*MARKET_FEATURES))
+    return rows.select(*keys, "date", *[profile.name for profiles in PROFILES_IN_USE.values() for profile in profiles])
+
+
+def profile_skew(bars: DataFrame, keys: list[str], seconds: int = 5, n: int = 700) -> DataFrame:
+    """Per profile in use and feature: how far its values are from the offline features of the same buckets.
+
+    Series too short for an offline row take no part.
+    """
+    names = [profile.name for profiles in PROFILES_IN_USE.values() for profile in profiles]
+    bars = comparable_bars(bars, keys, seconds, n)
+    offline = FE.offline_features(bars, keys, OFFLINE.at(seconds, n)).select(*keys, "date", F.struct(*MARKET_FEATURES).alias("offline"))
+    pairs = offline.join(features_in_use(bars, keys, seconds, n), [*keys, "date"]).select(F.explode(F.array(*[
+        F.struct(F.lit(p).alias("profile"), F.lit(f).alias("feature"), F.col(f"offline.{f}").alias("trained"), F.col(f"{p}.{f}").alias("used"))
+        for p in names for f in MARKET_FEATURES
+    ])).alias("pair")).select("pair.*")
+    gap = F.when(is_finite(F.col("trained")) & is_finite(F.col("used")), F.abs(F.col("used") - F.col("trained")))
+    skew = pairs.withColumn("gap", gap).groupBy("profile", "feature").agg(
+        F.count("*").alias("n"), F.count_if(F.col("gap").isNull()).alias("non_finite"),
+        F.avg("gap").alias("mean_abs_diff"), F.max("gap").alias("max_abs_diff"),
+    )
+    every = bars.sparkSession.createDataFrame([(p, f) for p in names for f in MARKET_FEATURES], "profile string, feature string")
+    return every.join(skew, ["profile", "feature"], "left").fillna(0, ["n", "non_finite"])
+
+
+def feature_profile_skew(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How far the features that detectors see live and in replays deviate from those that they are trained on.
+
+    All profiles are computed from the same stored trades, so what differs is due to the profiles alone.
+    """
+    use_utc(spark)
+    out = out or run_folder(spark, "feature_profile_skew")
+    buys = TR.usable_trades(read_table(spark, root, "trades"), side="buy")
+    bars = B.buy_bars(buys, ["file_name"], unique_by=["file_name"])
+    bars.write.mode("overwrite").parquet(f"{out}/bars")
+    return profile_skew(spark.read.schema(bars.schema).parquet(f"{out}/bars"), ["file_name"])

@@ -144,14 +144,17 @@ def train_logistic(spark: SparkSession, root: str, c: float = 0.1, max_iter: int
     return _date_split_report(model, test)
 
 
-def train_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Balanced forest of 100 trees, depth at most 15, at least 5 rows per leaf."""
-    train, test = date_split_rows(spark, root)
-    train = T.with_weights(train, "balanced")
+def fit_forest(train: DataFrame):
+    """A forest of 100 trees on balanced rows, depth at most 15, at least 5 rows per leaf."""
     est = MP.classifier("forest", weight_col="weight", numTrees=100, maxDepth=15, minInstancesPerNode=5,
                         featureSubsetStrategy="sqrt", maxBins=64)
-    model = MP.fit_detector(train, T.DETECTOR_INPUTS, est, scaled=False)
-    return _date_split_report(model, test)
+    return MP.fit_detector(T.with_weights(train, "balanced"), T.DETECTOR_INPUTS, est, scaled=False)
+
+
+def train_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The balanced forest of :func:`fit_forest`, evaluated on rows after the training cutoff."""
+    train, test = date_split_rows(spark, root)
+    return _date_split_report(fit_forest(train), test)
 
 
 def train_boosted(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:

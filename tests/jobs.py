@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 PLAN_MODULES = ["trade_jobs", "episode_jobs", "replay_jobs", "history_jobs", "score_jobs", "model_jobs", "stream_jobs",
-                "recipe_jobs", "search_jobs", "audit_jobs", "event_jobs"]
+                "recipe_jobs", "search_jobs", "audit_jobs", "event_jobs", "backtest_jobs"]
 
 
 def all_jobs() -> dict:
