@@ -136,3 +136,17 @@ def test_a_notice_that_is_common_in_the_corpus_is_found(spark):
     texts = [f"{plain[i % 3]}\nAll rights reserved.\n{plain[(i + 1) % 3]}" for i in range(60)]
     found = licences.find_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 2, "Proprietary") for i in range(60)}
+
+
+def test_a_licence_stated_in_passing_is_found(spark):
+    plain = [
+        "The MIT License is popular among young firms in many towns", "They asked for permission to use the hall under the terms of the town",
+        "Under the terms of the agreement a driver's licence is needed to rent any of the cars in town",
+    ]
+    stated = {
+        "This project is maintained by volunteers and released under the MIT License": "MIT",
+        "Copyright 2021 Example Authors, who share this tool with everyone; licensed under the GNU GPL v3": "GPL",
+        "Copyright 2020 Example Ltd, Springfield. All rights reserved.": "Proprietary",
+    }
+    found = licences.find_licences(spark.createDataFrame([*enumerate([*plain * 4, *stated])], "doc_id long, text string")).collect()
+    assert {(r.text, r.family) for r in found} == set(stated.items())
