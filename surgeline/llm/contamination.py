@@ -160,8 +160,20 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def item_pieces(benchmark: DataFrame, size: int) -> DataFrame:
+    """``item_id``, ``item_key`` and ``item`` (UTF-8) of every item, those of over ``size`` characters in pieces.
+
+    Pieces overlap by half, so that a passage of half a piece is whole in one of them.
+    """
+    length = F.char_length("text")
+    starts = F.when(length > size, F.sequence(F.lit(1), length - size // 2, F.lit(size // 2))).otherwise(F.array(F.lit(1)))
+    items = benchmark.select("item_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    pieces = items.select("item_id", "text", F.explode(starts).alias("start")).select("item_id", F.substring("text", F.col("start"), F.lit(size)).alias("piece"))
+    return pieces.select("item_id", F.xxhash64("piece").alias("item_key"), F.col("piece").cast("binary").alias("item")).distinct()
+
+
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, seed_words: int = 3, common: int = 8
+    docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, seed_words: int = 3, common: int = 8, piece_chars: int = 8000
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``text_key``, ``item_id``, ``score``, ``passage``.
 
@@ -169,12 +181,12 @@ def benchmark_leaks(
     columns are ignored. ``score`` is the best alignment score as a share of a perfect match, at
     least ``least_score``; ``passage`` is the text around it. An n-gram of ``seed_words`` words is
     a seed unless it stands in over ``common`` times as many passages as the item's median
-    n-gram; several n-grams together are a seed however common they are. Items shorter than that have one seed, all of their words; null items and items
+    n-gram; several n-grams together are a seed however common they are. Items of over ``piece_chars``
+    characters are cut into overlapping pieces and score as their best piece. Items shorter than that have one seed, all of their words; null items and items
     without words match nothing. Case and punctuation don't count. Copies of a row share one result.
     """
     spark = docs.sparkSession
-    item_text = F.coalesce(F.col("text"), F.lit(""))
-    items = benchmark.select("item_id", F.xxhash64(item_text).alias("item_key"), item_text.cast("binary").alias("item")).distinct()
+    items = item_pieces(benchmark, piece_chars)
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     id_type = docs.schema["doc_id"].dataType.simpleString()
     grams = stored(

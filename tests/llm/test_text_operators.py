@@ -151,6 +151,16 @@ def test_many_copies_of_an_edited_item_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i in range(80)}
 
 
+def test_an_item_of_a_million_characters_is_found_by_its_parts(spark):
+    rnd = random.Random(11)
+    item, other = (" ".join("".join(rnd.choices("abcdefghij", k=7)) for _ in range(125_000)) for _ in range(2))
+    texts = [item[500_000:512_000], f"{other[:5000]} {item[-8000:]}", other[:20_000], item, "a short item of its own"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item), (1, texts[4])], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contamination.benchmark_leaks(docs, bench).collect()}
+    assert set(found) == {(0, 0), (1, 0), (3, 0), (4, 1)} and found[0, 0] > 0.99
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(2)
     pairs = [(rng.integers(2, 6, rng.integers(1, 12)), rng.integers(2, 6, rng.integers(1, 20))) for _ in range(30)]
