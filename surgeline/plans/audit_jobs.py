@@ -9,8 +9,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from surgeline.functions.scalars import is_finite
 from surgeline.operators import bars as B
 from surgeline.operators import features as FE
+from surgeline.operators import gaps as G
 from surgeline.operators.bars import bucket_ms
-from surgeline.operators.profiles import LIVE, OFFLINE, REPLAY, REPLAY_PADDED, FeatureProfile
+from surgeline.operators.profiles import LIVE, OFFLINE, REPLAY, REPLAY_PADDED
 from surgeline.operators.ranks import value_ranks
 from surgeline.schemas import LIVE_POLLS, MARKET_FEATURES
 from surgeline.session import run_folder, use_utc
@@ -123,39 +124,30 @@ def stream_feature_gaps(spark: SparkSession, root: str, out: str | None = None)
 PROFILES_IN_USE = {LIVE: (LIVE,), REPLAY: (REPLAY, REPLAY_PADDED)}
 
 
-def comparable_bars(bars: DataFrame, keys: list[str], seconds: int, n: int) -> DataFrame:
-    """The series of ``bars`` with more than ``n`` of them, the least that an offline row takes, made quick to compare.
+def comparable_bars(bars: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """The series of ``bars`` with more than ``n`` of them, the least that an offline row takes.
 
-    Frames count rows, so after ``n + 1`` empty buckets none can tell how long a gap was: longer ones are shortened
-    to that, and ``bucket_ms`` becomes a position. A mean of equal prices is set to that price, since its rounding
-    would count as a deviation.
+    Mean prices are cut to 13 digits: what sums of the same prices in another order differ by would count as a deviation.
     """
-    series = Window.partitionBy(*keys).orderBy("bucket_ms")
-    step = F.least(F.col("bucket_ms") - F.lag("bucket_ms").over(series), F.lit((n + 2) * seconds * 1000))
-    mean = F.when(F.abs(F.col("mean_price") - F.col("max_price")) <= 1e-12 * F.col("max_price"), F.col("max_price"))
+    digits = F.pow(F.lit(10.0), 13 - F.ceil(F.log10("mean_price")))
+    mean = F.rint(F.col("mean_price") * digits) / digits
     long_enough = F.count("*").over(Window.partitionBy(*keys)) > n
-    bars = bars.withColumns({"_step": step, "_kept": long_enough, "mean_price": F.coalesce(mean, "mean_price")}).where("_kept")
-    moved = F.coalesce(F.sum("_step").over(series.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
-    bars = bars.withColumn("_moved", moved).withColumn("bucket_ms", F.col("_moved"))
-    return bars.withColumn("date", F.timestamp_millis("bucket_ms")).drop("_step", "_kept", "_moved")
+    bars = bars.withColumns({"_kept": long_enough, "mean_price": F.coalesce(mean, "mean_price")})
+    return bars.where("_kept").drop("_kept")
 
 
 def features_in_use(bars: DataFrame, keys: list[str], seconds: int, n: int) -> DataFrame:
-    """Every dense bar with one column for each profile in use, holding its eight market features.
+    """Every bar with one column for each profile in use, holding its eight market features.
 
     The profiles are worked out one after the other on the same partitioning, so the bars are shuffled once.
     """
-
-    def sized(profile: FeatureProfile) -> FeatureProfile:
-        return profile.at(seconds, n)
-
-    rows = B.densify(bars, keys, seconds)
+    rows = G.with_gap_edges(bars, keys, LIVE.at(seconds, n))
     for shared, profiles in PROFILES_IN_USE.items():
-        rows = FE.rolling_statistics(rows, keys, sized(shared)).withColumn("_stats", F.struct(*MARKET_FEATURES))
+        rows = G.statistics_through_gaps(rows, keys, shared.at(seconds, n)).withColumn("_stats", F.struct(*MARKET_FEATURES))
         for profile in profiles:
             rows = rows.withColumns({f: F.col(f"_stats.{f}") for f in MARKET_FEATURES})
-            rows = FE.relative_features(rows, keys, sized(profile)).withColumn(profile.name, F.struct(*MARKET_FEATURES))
-    return rows.select(*keys, "date", *[profile.name for profiles in PROFILES_IN_USE.values() for profile in profiles])
+            rows = FE.relative_features(rows, keys, profile.at(seconds, n)).withColumn(profile.name, F.struct(*MARKET_FEATURES))
+    return rows.where("is_bar").select(*keys, "date", *[profile.name for profiles in PROFILES_IN_USE.values() for profile in profiles])
 
 
 def profile_skew(bars: DataFrame, keys: list[str], seconds: int = 5, n: int = 700) -> DataFrame:
@@ -164,7 +156,7 @@ def profile_skew(bars: DataFrame, keys: list[str], seconds: int = 5, n: int = 70
     Series too short for an offline row take no part.
     """
     names = [profile.name for profiles in PROFILES_IN_USE.values() for profile in profiles]
-    bars = comparable_bars(bars, keys, seconds, n)
+    bars = comparable_bars(bars, keys, n)
     offline = FE.offline_features(bars, keys, OFFLINE.at(seconds, n)).select(*keys, "date", F.struct(*MARKET_FEATURES).alias("offline"))
     pairs = offline.join(features_in_use(bars, keys, seconds, n), [*keys, "date"]).select(F.explode(F.array(*[
         F.struct(F.lit(p).alias("profile"), F.lit(f).alias("feature"), F.col(f"offline.{f}").alias("trained"), F.col(f"{p}.{f}").alias("used"))
@@ -175,7 +167,8 @@ def profile_skew(bars: DataFrame, keys: list[str], seconds: int = 5, n: int = 70
         F.count("*").alias("n"), F.count_if(F.col("gap").isNull()).alias("non_finite"),
         F.avg("gap").alias("mean_abs_diff"), F.max("gap").alias("max_abs_diff"),
     )
-    every = bars.sparkSession.createDataFrame([(p, f) for p in names for f in MARKET_FEATURES], "profile string, feature string")
+    listed = [F.explode(F.array(*map(F.lit, values))).alias(name) for name, values in (("profile", names), ("feature", MARKET_FEATURES))]
+    every = bars.sparkSession.range(1).select(listed[0]).select("profile", listed[1])
     return every.join(skew, ["profile", "feature"], "left").fillna(0, ["n", "non_finite"])
 
 
