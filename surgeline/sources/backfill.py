@@ -6,7 +6,8 @@ order (a list of dicts or a pandas frame with the raw trade columns). The cursor
 last timestamp of a page, so the boundary millisecond is read again and its trades are
 dropped by trade id; an empty page moves the cursor on by ten minutes. A millisecond with more
 trades than a page is asked for again with a larger limit, and fails if the exchange has none. Rows are clipped to ``[start, end)``. A failing call is retried once after
-a pause. Ranges are spread over tasks with ``mapInPandas``; only the page calls run in Python.
+a pause. Ranges are cut into days and spread over tasks with ``mapInPandas``; only the page calls run
+in Python.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from surgeline.schemas import TRADES
 
 PAGE_LIMIT = 1000
 EMPTY_STEP_MS = 10 * 60 * 1000
 RETRY_PAUSE_SECONDS = 5.0
+DAY_MS = 24 * 60 * 60 * 1000
 COLUMNS = TRADES.fieldNames()
 
 
@@ -60,6 +63,14 @@ def page_range(fetch_page, pair: str, start: int, end: int, limit: int = PAGE_LI
         cursor, size = (last if last > cursor else cursor + 1), limit
 
 
+def by_day(ranges: DataFrame) -> DataFrame:
+    """``ranges`` cut into pieces of a day, so that one long or busy range is fetched by many tasks."""
+    start, end = F.col("start_ms"), F.col("end_ms")
+    starts = F.explode(F.sequence(start, end - 1, F.lit(DAY_MS))).alias("_from")
+    pieces = ranges.where(start < end).select("symbol", "file_name", "end_ms", starts)
+    return pieces.select("symbol", F.col("_from").alias("start_ms"), F.least(end, F.col("_from") + DAY_MS).alias("end_ms"), "file_name")
+
+
 def backfill(ranges: DataFrame, fetch_page: Callable, quote: str = "/BTC", limit: int = PAGE_LIMIT,
              pause: float = RETRY_PAUSE_SECONDS) -> DataFrame:
     """Raw trade rows for every range, tagged with the range's file name."""
@@ -74,5 +85,7 @@ def backfill(ranges: DataFrame, fetch_page: Callable, quote: str = "/BTC", limit
                             rows[c] = None
                     yield rows[COLUMNS].astype({"trade_id": "int64", "timestamp": "int64"})
 
-    spread = ranges.select("symbol", "start_ms", "end_ms", "file_name").repartition("file_name")
+    # with a fixed number of partitions the few rows aren't put together in one task
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = by_day(ranges).repartition(tasks, "file_name", "start_ms")
     return spread.mapInPandas(run, TRADES)

@@ -1,5 +1,8 @@
 """Odd input: bursts larger than a page, broken replay lines, infinite amounts, other session zones, one-class models."""
 
+import os
+import uuid
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from surgeline.models import pipeline
 from surgeline.operators import metrics
 from surgeline.operators.features import rolling_statistics
 from surgeline.operators.profiles import REPLAY
+from surgeline.plans.episode_jobs import backfill_pending
 from surgeline.sources.backfill import page_range
 from surgeline.sources.replay import parse_replay, read_replay_lines, skipped_line_counts
 
@@ -26,6 +30,23 @@ def test_a_burst_larger_than_a_page_is_fetched_whole():
         list(page_range(exchange(times, cap=4), "X", 6, 700_001, limit=3))
 
 
+def test_a_long_range_is_fetched_in_parallel_and_only_once(spark, scratch):
+    hour, calls = 3_600_000, f"{scratch}/calls"
+    os.mkdir(calls)
+
+    def fetch(pair, since, limit):
+        # made-up trades, one an hour for three days
+        open(f"{calls}/{os.getpid()}_{since}_{uuid.uuid4().hex}", "w").close()
+        return [{"timestamp": h * hour, "trade_id": h, "symbol": pair, "side": "buy", "price": 1.0, "amount": 1.0}
+                for h in range(72) if h * hour >= since][:limit]
+
+    ranges = spark.createDataFrame([("ABCD", hour, 70 * hour, "ABCD_2020-03-14 17.00.csv")], "symbol string, start_ms long, end_ms long, file_name string")
+    stored = backfill_pending(spark, ranges, fetch, f"{scratch}/out")
+    assert sorted(r.trade_id for r in stored.collect()) == list(range(1, 70))
+    starts = [name.split("_")[1] for name in os.listdir(calls)]
+    assert len(starts) == len(set(starts)) and {str((1 + 24 * d) * hour) for d in range(3)} <= set(starts)
+
+
 def test_broken_replay_lines_are_skipped_or_null(spark):
     lines = ["timestamp,side,price,amount", "1000,buy", "9999999999999999999,buy,1,1", "1234567890123456789,buy,1,1", "2000,sell,x,inf"]
     table = spark.createDataFrame([("replay_ABCD.csv", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no long, line string")
