@@ -14,6 +14,7 @@ from surgeline.operators.features import rolling_statistics
 from surgeline.operators.profiles import REPLAY
 from surgeline.plans.episode_jobs import backfill_pending
 from surgeline.sources.backfill import page_range
+from surgeline.sources import trades as TR
 from surgeline.sources.replay import parse_replay, read_replay_lines, skipped_line_counts
 
 
@@ -47,6 +48,19 @@ def test_a_long_range_is_fetched_in_parallel_and_only_once(spark, scratch):
     assert len(starts) == len(set(starts)) and {str((1 + 24 * d) * hour) for d in range(3)} <= set(starts)
 
 
+def test_csv_lines_and_file_names_are_parsed_once(spark, scratch):
+    line = "ABCD/BTC,1,2020-03-14T17:00:00.000Z,buy,1.0,2.0,2.0\n"
+    with open(f"{scratch}/ABCD_2020-03-14 17.00.csv", "w") as f:
+        f.write("symbol,timestamp,datetime,side,price,amount,btc_volume\n" + 2 * line)
+    stored, quarantine = TR.ingest(TR.read_trade_csv(spark, scratch))
+    # lines without a trade id are trades of their own, even if they are equal
+    assert [(r.coin, r.trade_id, r.quote_volume) for r in stored.collect()] == 2 * [("ABCD", None, 2.0)]
+    for rows in (stored, quarantine):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_csv(") == plan.count("Scan text") + plan.count("Relation [value") == 1
+        assert "rlike" not in plan.lower()
+
+
 def test_broken_replay_lines_are_skipped_or_null(spark):
     lines = ["timestamp,side,price,amount", "1000,buy", "9999999999999999999,buy,1,1", "1234567890123456789,buy,1,1", "2000,sell,x,inf"]
     table = spark.createDataFrame([("replay_ABCD.csv", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no long, line string")
