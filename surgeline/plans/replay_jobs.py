@@ -30,7 +30,10 @@ def replay_feature_rows(lines: DataFrame, seconds: int = 5, n: int = 700, profil
     """Replay-profile features for every dense bar of every replay file."""
     buys = RP.parse_replay(lines).where(F.col("side") == "buy")
     bars = B.buy_bars(buys, ["file_name"], seconds)
-    dense = B.densify(bars, ["file_name"], seconds)
+    # few bars stand for many dense rows, so the number of tasks must not follow from the size of the bars;
+    # Spark would leave out a shuffle into as many partitions as the bars are in
+    tasks = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dense = B.densify(bars, ["file_name"], seconds).repartition(tasks, "file_name")
     return FE.replay_features(dense, ["file_name"], profile.at(seconds, n))
 
 

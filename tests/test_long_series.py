@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from surgeline.operators.bars import GAP_PIECE, densify, with_adjacent
 from surgeline.operators.features import full_price_frames
+from surgeline.plans.replay_jobs import replay_feature_rows
 
 DAY = 86_400_000
 
@@ -38,3 +39,11 @@ def test_full_frames_across_midnight(spark):
     assert [r["bucket_ms"] for r in found] == list(want.index) and len(found) > 1000
     assert max(abs(r["_s"] - v) for r, v in zip(found, want)) < 1e-9
     assert any(ms % DAY < 299 * 5000 for ms in want.index)
+
+
+def test_dense_replay_rows_are_spread_over_tasks(spark):
+    lines = [(f"replay_{i}.csv", n, f"{n * 1_000_000},buy,1,1") for i in range(20) for n in range(2, 5)]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    found = replay_feature_rows(table).withColumn("task", F.spark_partition_id()).groupBy("file_name", "task").agg(F.count("*").alias("n")).collect()
+    assert [r["n"] for r in found] == 20 * [401]
+    assert len({r["task"] for r in found}) > 4
