@@ -1,16 +1,16 @@
 """Licence notices in documents, paragraph by paragraph, by family.
 
-A logistic regression over hashed word n-grams tells which family a paragraph speaks of, or none.
-It learns from excerpts of each family's own notices and from ordinary paragraphs of the corpus.
+A logistic regression over the notices' word pairs tells which family a paragraph speaks of, or none.
+It learns from excerpts of each family's own notices and from all ordinary paragraphs of the corpus.
 Of a longer paragraph that states a licence in passing, only the words that do so are looked at.
-A family counts only if it is likelier than ordinary text ever made it seem in a sample kept
-for calibration, and if the paragraph's word pairs are mostly those of the family's notices.
+A family counts only if it is likelier than ordinary text all but ever makes it seem, and if
+the paragraph's word pairs are mostly those of the family's notices.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,14 +102,15 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _features(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumn("ngrams", F.concat("words", pairs(F.col("words"))))
-    return HashingTF(inputCol="ngrams", outputCol="features", numFeatures=1 << 14, binary=True).transform(rows)
+    """``features``: which word pairs of any family's notices stand in ``words``. Adds these words' ``pairs`` too."""
+    known = notice_pairs(rows.sparkSession).select(F.array_sort(F.array_distinct(F.flatten(F.collect_list("known"))))).first()[0]
+    rows = computed_once(rows, "pairs", pairs(F.col("words")))
+    return CountVectorizerModel.from_vocabulary(known, "pairs", "features", binary=True).transform(rows)
 
 
 def _likeliest(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """``family`` (its number) and ``probability`` of the likeliest licence family of each row."""
-    scored = model.transform(_features(rows))
-    scored = computed_once(scored, "of", vector_to_array("probability")).drop("features", "ngrams", "rawPrediction", "probability", "prediction")
+    """``family`` (its number) and ``probability`` of the likeliest licence family of each row with ``features``."""
+    scored = computed_once(model.transform(rows), "of", vector_to_array("probability")).drop("features", "rawPrediction", "probability", "prediction")
     likeliest = F.array_max(F.slice("of", 2, len(FAMILIES)))
     return scored.withColumn("probability", likeliest).withColumn("family", F.array_position("of", F.col("probability")).cast("int") - 1)
 
@@ -177,37 +178,43 @@ def stated_in_passing(rows: DataFrame, least_similarity: float) -> DataFrame:
     return rows.withColumn("words", F.when(states, F.col("_said")).otherwise(F.col("words"))).drop("_run", "_said", "_notices", "_sentences")
 
 
-def _sample(docs: DataFrame, documents: int, offset: int, most_similarity: float) -> DataFrame:
-    """Ordinary paragraphs: those less similar to every family's notices than ``most_similarity``."""
-    ids = docs.select("doc_id").orderBy(F.xxhash64(F.lit(offset), "doc_id"), "doc_id").limit(documents)
-    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi")  # a few hundred ids
+def ordinary_features(docs: DataFrame, least_similarity: float) -> DataFrame:
+    """``features`` of all ordinary paragraphs, and ``n``, how many of them have the same.
+
+    Ordinary are those not even half as similar to any family's notices as ``least_similarity``,
+    unless they state a licence in passing.
+    """
+    most_similarity = least_similarity / 2
     notices = notice_pairs(docs.sparkSession).agg(F.collect_list("known").alias("notices"))
-    both = computed_once(paragraphs(chosen), "both", pairs(F.col("words"))).crossJoin(F.broadcast(notices))
-    plain = both.where(~F.exists("notices", lambda known: _similarity(F.col("both"), known) >= most_similarity))
-    return plain.select(F.lit(0).alias("label"), "words")
+    rows = _features(stated_in_passing(paragraphs(docs), least_similarity)).crossJoin(F.broadcast(notices))  # one row of notices
+    of_any = F.size(F.unwrap_udt("features")["indices"]) / F.size(F.array_distinct("pairs"))
+    of_one = F.exists("notices", lambda known: _similarity(F.col("pairs"), known) >= most_similarity)
+    return rows.where((of_any < most_similarity) | ~of_one).groupBy("features").agg(F.count("*").alias("n"))
 
 
-def find_licences(docs: DataFrame, sample_documents: int = 400, least_similarity: float = 0.6) -> DataFrame:
+def find_licences(docs: DataFrame, least_similarity: float = 0.6) -> DataFrame:
     """Licence notices: ``doc_id``, ``paragraph``, ``family``, ``probability``, ``similarity`` and ``text``.
 
     One row per paragraph (line) of ``docs`` that is found to be a notice; repeated rows give
-    repeated notices; null and empty texts give none. Ordinary text is learned from
-    ``sample_documents`` documents, and as many others calibrate the least probability.
+    repeated notices; null and empty texts give none. The ordinary text of all ``docs``
+    is learned from and calibrates the least probability.
     ``similarity`` is the share of word pairs that stand in the family's notices, of the whole
     paragraph or of the words in it that state the licence.
     """
     spark = docs.sparkSession
-    excerpts = notice_excerpts(spark)
-    learn = _features(excerpts.unionByName(_sample(docs, sample_documents, 1, least_similarity / 2))).select("label", "features")
-    learn = learn.repartition(4).cache()  # a few thousand rows, read anew in each of the fit's iterations
-    model = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial", standardization=False).fit(learn)
-    learn.unpersist()
-    ordinary = _likeliest(model, _sample(docs, sample_documents, 2, least_similarity / 2))
-    seen = ordinary.agg(F.percentile("probability", F.lit(0.999))).first()[0]
+    excerpts = _features(notice_excerpts(spark)).select("label", "features", F.lit(1.0).alias("weight"))
+    ordinary = ordinary_features(docs, least_similarity).persist()  # read anew in each of the fit's iterations
+    # ordinary text weighs no more than all excerpts, however much of it there is
+    weight = min(1.0, excerpts.count() / (ordinary.agg(F.sum("n")).first()[0] or 1))
+    learn = excerpts.unionByName(ordinary.select(F.lit(0).alias("label"), "features", (F.col("n") * weight).alias("weight")))
+    model = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial", standardization=False, weightCol="weight").fit(learn)
+    # rounded, so that few values are counted
+    seen = _likeliest(model, ordinary).agg(F.percentile(F.round("probability", 4), F.lit(0.999), F.col("n"))).first()[0]
+    ordinary.unpersist()
     least = min(max(seen or 0.0, 0.3), 0.7)  # the comparison with notices below confirms
 
-    likely = _likeliest(model, stated_in_passing(paragraphs(docs), least_similarity)).where(F.col("probability") >= least)
-    similarity = _similarity(pairs(F.col("words")), F.col("known"))
+    likely = _likeliest(model, _features(stated_in_passing(paragraphs(docs), least_similarity))).where(F.col("probability") >= least)
+    similarity = _similarity(F.col("pairs"), F.col("known"))
     family = F.element_at(F.array(*map(F.lit, FAMILIES[1:])), F.col("family"))
     return (
         likely.join(F.broadcast(notice_pairs(spark)), F.col("family") == F.col("notices_of"))

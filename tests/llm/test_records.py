@@ -150,3 +150,10 @@ def test_a_licence_stated_in_passing_is_found(spark):
     }
     found = licences.find_licences(spark.createDataFrame([*enumerate([*plain * 4, *stated])], "doc_id long, text string")).collect()
     assert {(r.text, r.family) for r in found} == set(stated.items())
+
+
+def test_ordinary_text_is_learned_from_all_documents(spark):
+    plain = ["Prices rose and fell again all day", "The quick trader sold everything that it had bought under the terms of the town"]
+    texts = [f"{plain[i % 2]}\nReleased under the MIT License.\n{plain[0]}" for i in range(1000)]
+    found = licences.ordinary_features(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 0.6).collect()
+    assert sorted(r.n for r in found) == [500, 1500]
