@@ -16,7 +16,7 @@ from surgeline.operators.ranks import value_ranks
 from surgeline.schemas import LIVE_POLLS, MARKET_FEATURES
 from surgeline.session import run_folder, use_utc
 from surgeline.sources import trades as TR
-from surgeline.sources.tables import read_table, table_path
+from surgeline.sources.tables import read_table, read_trades, table_path
 from surgeline.streaming import io as SIO
 
 
@@ -117,7 +117,7 @@ def audit_feed(spark: SparkSession, source: str, stored: DataFrame, out: str, ma
 def stream_feature_gaps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Five-second buckets of the live feed that late trades would have changed, checked against the stored trades."""
     out = out or run_folder(spark, "stream_feature_gaps")
-    return audit_feed(spark, SIO.file_glob(table_path(root, "live_polls")), read_table(spark, root, "trades"), out)
+    return audit_feed(spark, SIO.file_glob(table_path(root, "live_polls")), read_trades(spark, root), out)
 
 
 #: What the detectors meet in use: profiles by the one whose rolling statistics they share.
@@ -179,7 +179,7 @@ def feature_profile_skew(spark: SparkSession, root: str, out: str | None = None)
     """
     use_utc(spark)
     out = out or run_folder(spark, "feature_profile_skew")
-    buys = TR.usable_trades(read_table(spark, root, "trades"), side="buy")
+    buys = TR.usable_trades(read_trades(spark, root), side="buy")
     bars = B.buy_bars(buys, ["file_name"], unique_by=["file_name"])
     bars.write.mode("overwrite").parquet(f"{out}/bars")
     return profile_skew(spark.read.schema(bars.schema).parquet(f"{out}/bars"), ["file_name"])

@@ -9,13 +9,13 @@ from surgeline.operators import episodes as E
 from surgeline.operators import event_study as ES
 from surgeline.session import use_utc
 from surgeline.sources import trades as TR
-from surgeline.sources.tables import read_table
+from surgeline.sources.tables import read_table, read_trades
 
 
 def _registered(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The registered episodes, and their files' usable trades; both with the event's ``at_ms``."""
     use_utc(spark)
-    trades = read_table(spark, root, "trades")
+    trades = read_trades(spark, root)
     episodes = E.registered_episodes(E.stored_episodes(trades), read_table(spark, root, "pump_events"))
     episodes = episodes.select("file_name", "coin", "event_time", F.unix_millis("event_time").alias("at_ms"))
     return episodes, TR.usable_trades(trades).join(episodes.select("file_name", "at_ms"), "file_name")

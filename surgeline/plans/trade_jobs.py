@@ -15,7 +15,7 @@ from surgeline.operators import signals as S
 from surgeline.operators.profiles import LIVE, OFFLINE
 from surgeline.schemas import MARKET_FEATURES
 from surgeline.session import use_utc
-from surgeline.sources.tables import read_table
+from surgeline.sources.tables import read_table, read_trades
 from surgeline.sources.trades import unique_trades, usable_trades
 
 BAR_OUTPUT = ["symbol", "date", "buys", "rush", "quote_volume", "amount", "mean_price", "max_price"]
@@ -24,14 +24,14 @@ BAR_OUTPUT = ["symbol", "date", "buys", "rush", "quote_volume", "amount", "mean_
 def symbol_buy_bars(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     """Buy bars per symbol; a trade stored in two files counts once."""
     use_utc(spark)
-    buys = usable_trades(read_table(spark, root, "trades"), side="buy")
+    buys = usable_trades(read_trades(spark, root), side="buy")
     return B.buy_bars(buys, ["symbol"], seconds, unique_by=["symbol"])
 
 
 def file_buy_bars(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     """Buy bars per stored trade file (episode), one row per file and trade id."""
     use_utc(spark)
-    buys = usable_trades(read_table(spark, root, "trades"), side="buy")
+    buys = usable_trades(read_trades(spark, root), side="buy")
     return B.buy_bars(buys, ["file_name"], seconds, unique_by=["file_name"])
 
 
@@ -59,7 +59,7 @@ def offline_features(spark: SparkSession, root: str) -> DataFrame:
 def ohlcv(spark: SparkSession, root: str) -> DataFrame:
     """One-minute candles per symbol over both sides, empty minutes included."""
     use_utc(spark)
-    trades = unique_trades(read_table(spark, root, "trades"), per=["symbol"])
+    trades = unique_trades(read_trades(spark, root), per=["symbol"])
     candles = B.ohlcv(trades, ["symbol"], 60, fill_gaps=True)
     return candles.select("symbol", "minute", "open", "high", "low", "close", "volume", "trades")
 
@@ -67,7 +67,7 @@ def ohlcv(spark: SparkSession, root: str) -> DataFrame:
 def symbol_trades(spark: SparkSession, root: str) -> DataFrame:
     """Usable trades, one per symbol and trade id, both sides."""
     use_utc(spark)
-    return unique_trades(read_table(spark, root, "trades"), per=["symbol"])
+    return unique_trades(read_trades(spark, root), per=["symbol"])
 
 
 def horizon_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -77,13 +77,13 @@ def horizon_trades(spark: SparkSession, root: str) -> DataFrame:
     shuffle to remove them.
     """
     use_utc(spark)
-    return S.trailing_slice(usable_trades(read_table(spark, root, "trades"))).dropDuplicates(["symbol", "trade_id"])
+    return S.trailing_slice(usable_trades(read_trades(spark, root))).dropDuplicates(["symbol", "trade_id"])
 
 
 def cursor_trades(spark: SparkSession, root: str) -> DataFrame:
     """The trades in each replay cursor's window, each once; copies are removed after the join."""
     use_utc(spark)
-    pairs = C.time_slice(read_table(spark, root, "view_cursors"), usable_trades(read_table(spark, root, "trades")))
+    pairs = C.time_slice(read_table(spark, root, "view_cursors"), usable_trades(read_trades(spark, root)))
     return pairs.dropDuplicates(["cursor_id", "trade_id"])
 
 
@@ -94,13 +94,13 @@ def last_price(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_side(spark: SparkSession, root: str, side: str = "buy") -> DataFrame:
     """Trades of one side, matched case-sensitively; rows are otherwise unchanged."""
-    return read_table(spark, root, "trades").where(F.col("side") == side)
+    return read_trades(spark, root).where(F.col("side") == side)
 
 
 def dedupe_trades(spark: SparkSession, root: str) -> DataFrame:
     """Usable trades, one per (symbol, time, price, amount): the smallest trade id survives."""
     use_utc(spark)
-    trades = usable_trades(read_table(spark, root, "trades"))
+    trades = usable_trades(read_trades(spark, root))
     kept = trades.groupBy("symbol", "ms", "price", "amount").agg(
         F.min_by(F.struct("trade_id", "side"), "trade_id").alias("_kept")
     )
@@ -130,7 +130,7 @@ def chronological_trades(spark: SparkSession, root: str, limit: int = 1000) -> D
 def trade_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Chart marker size per stored trade from its amount, between 2 and 12."""
     use_utc(spark)
-    trades = unique_trades(read_table(spark, root, "trades"), per=["file_name"])
+    trades = unique_trades(read_trades(spark, root), per=["file_name"])
     return trades.select("file_name", "trade_id", trade_intensity_of(F.col("amount")).alias("intensity"))
 
 
