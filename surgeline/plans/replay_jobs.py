@@ -15,6 +15,10 @@ from surgeline.sources import replay as RP
 from surgeline.sources.tables import read_table
 
 
+#: Dense replay rows that a task is given on average; a file's rows stay together.
+DENSE_ROWS_IN_TASK = 100_000
+
+
 def read_trades_lenient(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replay trades from raw replay lines; skipped lines are counted per file and reason."""
     use_utc(spark)
@@ -30,9 +34,11 @@ def replay_feature_rows(lines: DataFrame, seconds: int = 5, n: int = 700, profil
     """Replay-profile features for every dense bar of every replay file."""
     buys = RP.parse_replay(lines).where(F.col("side") == "buy")
     bars = B.buy_bars(buys, ["file_name"], seconds)
-    # few bars stand for many dense rows, so the number of tasks must not follow from the size of the bars;
+    # few bars stand for many dense rows, so the number of tasks must follow from the latter;
     # Spark would leave out a shuffle into as many partitions as the bars are in
-    tasks = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = buys.groupBy("file_name").agg(((F.max("ms") - F.min("ms")) / (seconds * 1000)).alias("rows"))
+    rows = spans.agg(F.sum("rows")).first()[0] or 0
+    tasks = max(2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(rows // DENSE_ROWS_IN_TASK))
     dense = B.densify(bars, ["file_name"], seconds).repartition(tasks, "file_name")
     return FE.replay_features(dense, ["file_name"], profile.at(seconds, n))
 

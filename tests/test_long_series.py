@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from surgeline.operators.bars import GAP_PIECE, densify, with_adjacent
 from surgeline.operators.features import full_price_frames
+from surgeline.plans import replay_jobs
 from surgeline.plans.replay_jobs import replay_feature_rows
 
 DAY = 86_400_000
@@ -47,3 +48,12 @@ def test_dense_replay_rows_are_spread_over_tasks(spark):
     found = replay_feature_rows(table).withColumn("task", F.spark_partition_id()).groupBy("file_name", "task").agg(F.count("*").alias("n")).collect()
     assert [r["n"] for r in found] == 20 * [401]
     assert len({r["task"] for r in found}) > 4
+
+
+def test_tasks_for_dense_replay_rows_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(replay_jobs, "DENSE_ROWS_IN_TASK", 100)
+    lines = [(f"replay_{i}.csv", n, f"{n * 1_000_000},buy,1,1") for i in range(60) for n in range(2, 5)]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    found = replay_feature_rows(table).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in found) == 60 * 401
+    assert len(found) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
