@@ -30,9 +30,9 @@ def time_slice(cursors: DataFrame, trades: DataFrame, quote: str = "/BTC") -> Da
     c = cursor_bounds_ms(cursors).select(
         "cursor_id", F.concat(F.col("symbol"), F.lit(quote)).alias("_pair"), "_lo", "_hi"
     )
-    t = trades.select(F.col("symbol").alias("_tsym"), "trade_id", "ms", "time", "side", "price", "amount")
+    t = trades.select(F.col("symbol").alias("_tsym"), "trade_id", "ms", "side", "price", "amount")
     pairs = range_join(c, t, [("_pair", "_tsym")], "_lo", "_hi", "ms", 60_000)
-    return pairs.select("cursor_id", "trade_id", "time", "side", "price", "amount")
+    return pairs.select("cursor_id", "trade_id", F.timestamp_millis("ms").alias("time"), "side", "price", "amount")
 
 
 def price_envelope(pairs: DataFrame, pad: float = PAD) -> DataFrame:

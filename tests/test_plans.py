@@ -36,3 +36,8 @@ def test_interval_joins_are_equi_joins(spark):
     ):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+
+
+def test_time_slices_carry_the_time_of_a_trade_once(spark):
+    plan = _plan(trade_jobs.time_slice(spark, data_root("sf0.001")))
+    assert plan.count("timestamp_millis") == 1 and plan.index("timestamp_millis") < plan.index("Join"), plan
