@@ -24,9 +24,9 @@ def trade_source(root: str) -> str:
     return SIO.file_glob(table_path(root, "trades"))
 
 
-def _corrected(spark: SparkSession, source: str, out: str, keep, step, schema: StructType, keys: list[str],
-               max_files_per_trigger: int | None, reads: int = 1) -> DataFrame:
-    """Takes in what is new at ``source``; the newest version of each row ever written.
+def _versions(spark: SparkSession, source: str, out: str, keep, step, schema: StructType,
+              max_files_per_trigger: int | None, reads: int = 1) -> DataFrame:
+    """Takes in what is new at ``source``; all rows ever written, with the ``batch_id`` of each.
 
     ``keep`` turns the stream of trades into what its state says of them, and ``step`` each micro-batch of that into rows.
     """
@@ -34,7 +34,13 @@ def _corrected(spark: SparkSession, source: str, out: str, keep, step, schema: S
     SIO.ensure_folder(spark, f"{out}/sink")
     kept = keep(SIO.trade_stream(spark, source, max_files_per_trigger))
     SIO.run_until_drained(kept.writeStream.foreachBatch(SIO.batch_sink(f"{out}/sink", step, reads)), f"{out}/checkpoint")
-    versions = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(f"{out}/sink")
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(f"{out}/sink")
+
+
+def _corrected(spark: SparkSession, source: str, out: str, keep, step, schema: StructType, keys: list[str],
+               max_files_per_trigger: int | None, reads: int = 1) -> DataFrame:
+    """Takes in what is new at ``source``; the newest version of each row ever written."""
+    versions = _versions(spark, source, out, keep, step, schema, max_files_per_trigger, reads)
     return L.newest(versions, keys).select(*schema.fieldNames())
 
 
@@ -102,11 +108,14 @@ def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> Da
     return candles_stream(spark, trade_source(root), out or run_folder(spark, "stream_candles"))
 
 
-FEATURE_SCHEMA = _schema(("symbol", StringType()), ("date", TimestampType()), *[(f, DoubleType()) for f in MARKET_FEATURES])
+FEATURE_RUNS_SCHEMA = _schema(
+    ("symbol", StringType()), ("date", TimestampType()), *[(f, DoubleType()) for f in MARKET_FEATURES], ("buckets", LongType())
+)
 
 
 def features_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _corrected(spark, source, out, lambda raw: L.live_features(raw, LIVE), None, FEATURE_SCHEMA, ["symbol", "date"], max_files_per_trigger)
+    runs = _versions(spark, source, out, lambda raw: L.live_features(raw, LIVE), None, FEATURE_RUNS_SCHEMA, max_files_per_trigger)
+    return L.newest_features(runs, LIVE.seconds)
 
 
 def stream_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

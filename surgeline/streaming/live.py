@@ -7,7 +7,7 @@
   amount) with Spark's state store.
 * :func:`touched_windows`, :func:`live_features` -- what a micro-batch changes: whole windows, computed
   from all of their trades so far. A late trade so gives a corrected version of rows that were
-  emitted before, and :func:`newest` keeps the last version of each.
+  emitted before, and :func:`newest` and :func:`newest_features` keep the last version of each.
 * :func:`recent_trades` -- the buffer that the live detector looks at.
 """
 
@@ -22,7 +22,7 @@ from surgeline.operators.bars import buy_bars, ohlcv
 from surgeline.operators.profiles import FeatureProfile
 from surgeline.schemas import MARKET_FEATURES
 from surgeline.sources import trades as TR
-from surgeline.streaming.state import LiveFeatures, RecentTrades, WindowTrades
+from surgeline.streaming.state import HOUR_MS, LiveFeatures, RecentTrades, WindowTrades
 
 
 def usable_stream(raw: DataFrame) -> DataFrame:
@@ -115,10 +115,26 @@ def live_features(raw: DataFrame, profile: FeatureProfile) -> DataFrame:
     """Live-profile features of every dense bucket that a micro-batch adds or changes, per symbol.
 
     In order, a batch only adds rows. A late trade gives corrected rows from its bucket on, until nothing
-    differs from what was sent before.
+    differs from what was sent before. Each row stands for a run of ``buckets``, see :func:`newest_features`.
     """
     features = ", ".join(f"{f} double" for f in MARKET_FEATURES)
-    return _with_state(raw, LiveFeatures(profile), f"symbol string, date timestamp, {features}")
+    return _with_state(raw, LiveFeatures(profile, runs=True), f"symbol string, date timestamp, {features}, buckets long")
+
+
+def newest_features(runs: DataFrame, seconds: int) -> DataFrame:
+    """One row for each bucket, in the version that the last batch wrote, from the runs of :func:`live_features`.
+
+    All features are 0 after the first bucket of a run. Within an hour, a batch rewrites everything from its first
+    run on, so earlier batches count up to there only.
+    """
+    width = seconds * 1000
+    runs = runs.withColumn("_from_ms", F.unix_millis("date")).withColumn("_hour", F.floor(F.col("_from_ms") / HOUR_MS))
+    later = Window.partitionBy("symbol", "_hour").orderBy(F.desc("batch_id")).rangeBetween(Window.unboundedPreceding, -1)
+    upto = F.least(F.col("_from_ms") + F.col("buckets") * width, F.min("_from_ms").over(later)) - width
+    runs = runs.withColumn("_upto_ms", upto).where(F.col("_from_ms") <= F.col("_upto_ms"))
+    rows = runs.withColumn("_ms", F.explode(F.sequence("_from_ms", "_upto_ms", F.lit(width))))
+    own = F.col("_ms") == F.col("_from_ms")
+    return rows.select("symbol", F.timestamp_millis("_ms").alias("date"), *[F.when(own, F.col(f)).otherwise(0.0).alias(f) for f in MARKET_FEATURES])
 
 
 def recent_trades(raw: DataFrame, minutes: float) -> DataFrame:

@@ -1,7 +1,7 @@
 """What a live stream keeps of each symbol, in Spark's keyed state on executors' disks.
 
-A symbol's trades lie in blocks of ten minutes and its bars in hours. A micro-batch reads and rewrites
-only those that its trades fall into, and the hours that features look back on, so its cost doesn't
+A symbol's trades lie in blocks of ten minutes, or of an hour where features are made of them. A micro-batch
+reads and rewrites only those that its trades fall into, and the hours that features look back on, so its cost doesn't
 depend on how long the stream has run. A trade that comes late finds its block however old it is.
 """
 
@@ -22,6 +22,9 @@ TRADE = np.dtype([("trade_id", "<i8"), ("ms", "<i8"), ("buy", "?"), ("price", "<
 TRADE_COLUMNS = ["symbol", "trade_id", "ms", "side", "price", "amount"]
 BLOCK_MS = 600_000
 HOUR_MS = 3_600_000
+DAY_HOURS = 24
+#: Frames that are spread out in memory at a time.
+FRAMES_AT_ONCE = 1024
 #: The columns of an hour's bars.
 BUYS, RUSH, VOLUME, MEAN_PRICE, MAX_PRICE = range(5)
 
@@ -29,7 +32,8 @@ BUYS, RUSH, VOLUME, MEAN_PRICE, MAX_PRICE = range(5)
 class TradeBlocks:
     """A symbol's trades in keyed state, each once, by the block of time that they fall into."""
 
-    def __init__(self, handle: StatefulProcessorHandle):
+    def __init__(self, handle: StatefulProcessorHandle, block_ms: int = BLOCK_MS):
+        self.width = block_ms
         self.blocks = handle.getMapState("trades", "block long", "trades binary")
 
     def read(self, block: int) -> np.ndarray:
@@ -44,7 +48,7 @@ class TradeBlocks:
             new[name] = rows[name]
         new["buy"] = rows["side"] == "buy"
         new = new[np.unique(new["trade_id"], return_index=True)[1]]
-        numbers = new["ms"] // BLOCK_MS
+        numbers = new["ms"] // self.width
         for number in np.unique(numbers):
             block, held = int(number), self.read(int(number))
             fresh = new[numbers == number]
@@ -55,7 +59,7 @@ class TradeBlocks:
 
     def drop_before(self, ms: int) -> None:
         for (block,) in list(self.blocks.keys()):
-            if (block + 1) * BLOCK_MS <= ms:
+            if (block + 1) * self.width <= ms:
                 self.blocks.removeKey((block,))
 
 
@@ -113,14 +117,27 @@ def _frame_sums(x: np.ndarray, frame: int, rows: int) -> np.ndarray:
     return total[-rows:] - total[-rows - frame : len(total) - frame]
 
 
-def _deviation(x: np.ndarray, frame: int, rows: int) -> np.ndarray:
-    """Sample deviations like :func:`_frame_sums`, exactly 0 where all values of a frame are equal."""
-    out = np.zeros(rows)
-    changes = _frame_sums(np.append(0.0, x[1:] != x[:-1]), frame - 1, rows)
-    varied = np.flatnonzero(changes > 0)
-    if len(varied):
-        out[varied] = sliding_window_view(x, frame)[-rows:][varied].std(axis=1, ddof=1)
-    return out
+def _count_deviation(x: np.ndarray, frame: int, rows: int) -> np.ndarray:
+    """Sample deviations of whole numbers like :func:`_frame_sums`, whose sums are exact."""
+    return np.sqrt((frame * _frame_sums(x * x, frame, rows) - _frame_sums(x, frame, rows) ** 2) / (frame * (frame - 1)))
+
+
+def _mean_and_deviation(x: np.ndarray, frame: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Means and sample deviations like :func:`_frame_sums`, the latter exactly 0 where all values of a frame are equal.
+
+    A frame that gains the value that it loses keeps those of the frame before it.
+    """
+    moved = x[-rows:] != x[-rows - frame : len(x) - frame]
+    moved[0] = True
+    frames, at = sliding_window_view(x, frame)[-rows:], np.flatnonzero(moved)
+    mean, deviation = np.empty(len(at)), np.empty(len(at))
+    for i in range(0, len(at), FRAMES_AT_ONCE):
+        part = slice(i, i + FRAMES_AT_ONCE)
+        values = frames[at[part]]
+        mean[part] = values.mean(axis=1)
+        deviation[part] = np.where((values == values[:, :1]).all(axis=1), 0.0, values.std(axis=1, ddof=1))
+    latest = np.cumsum(moved) - 1
+    return mean[latest], deviation[latest]
 
 
 def statistics(bars: np.ndarray, age: np.ndarray, profile: FeatureProfile) -> np.ndarray:
@@ -135,15 +152,16 @@ def statistics(bars: np.ndarray, age: np.ndarray, profile: FeatureProfile) -> np
     deviation = np.full(rows, np.nan)
     unbroken = _frame_sums(there, n, rows) == n
     if unbroken.any():
-        deviation[unbroken] = _deviation(prices[:, 0], n, rows)[unbroken]
+        deviation[unbroken] = _mean_and_deviation(prices[:, 0], n, rows)[1][unbroken]
     recent = np.where(_frame_sums(there, short, rows) == short, 1.0, np.nan)
     means = sliding_window_view(prices, short, axis=0)[-rows:].mean(axis=2) * recent[:, None]
+    volume, volume_deviation = _mean_and_deviation(bars[:, VOLUME], n, rows)
     return np.column_stack([
-        _deviation(bars[:, RUSH], n, rows) * full,
+        _count_deviation(bars[:, RUSH], n, rows) * full,
         _frame_sums(bars[:, RUSH], n, rows) / n * full,
-        _deviation(bars[:, BUYS], n, rows) * full,
-        _deviation(bars[:, VOLUME], n, rows) * full,
-        _frame_sums(bars[:, VOLUME], n, rows) / n * full,
+        _count_deviation(bars[:, BUYS], n, rows) * full,
+        volume_deviation * full,
+        volume * full,
         deviation,
         means,
     ])
@@ -158,95 +176,106 @@ def relative_changes(filled: np.ndarray) -> np.ndarray:
 
 
 class LiveFeatures(StatefulProcessor):
-    """Live-profile features of every five-second bucket that a symbol's new trades add or change."""
+    """Live-profile features of every five-second bucket that a symbol's new trades add or change.
 
-    def __init__(self, profile: FeatureProfile):
-        self.profile = profile
+    Most buckets of a quiet coin change nothing, so all their features are 0. With ``runs``, such buckets have no row of
+    their own: the row before them counts them in ``buckets``, itself included. A run ends with its hour.
+    """
+
+    def __init__(self, profile: FeatureProfile, runs: bool = False):
+        self.profile, self.runs = profile, runs
         self.width = profile.seconds * 1000
         self.rows = HOUR_MS // self.width
         #: Whole hours that the longest frame looks back on.
         self.back = -(-profile.n // self.rows)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.trades = TradeBlocks(handle)
-        self.bars = handle.getMapState("bars", "hour long", "bars binary")
-        self.filled = handle.getMapState("filled", "hour long", "statistics binary")
+        self.trades = TradeBlocks(handle, HOUR_MS)
+        self.ends = handle.getMapState("ends", "day long", "statistics binary")
         self.span = handle.getValueState("span", "first long, last long")
 
-    def _hour(self, hour: int) -> np.ndarray:
-        held = self.bars.getValue((hour,))
-        return np.frombuffer(held[0]).reshape(self.rows, 5) if held else block_bars(np.empty(0, TRADE), 0, self.width, self.rows)
+    def _bars(self, hour: int) -> np.ndarray:
+        return block_bars(self.trades.read(hour), hour * HOUR_MS, self.width, self.rows)
 
-    def _end_of(self, hour: int) -> np.ndarray | None:
-        held = self.filled.getValue((hour,))
-        return np.frombuffer(held[0]) if held else None
+    def _ends(self, day: int) -> np.ndarray:
+        """The statistics at the end of each hour of ``day``, NaN where there are none yet."""
+        held = self.ends.getValue((day,))
+        return np.frombuffer(held[0]).reshape(DAY_HOURS, -1).copy() if held else np.full((DAY_HOURS, len(MARKET_FEATURES)), np.nan)
 
-    def _take_in(self, batches: Iterator[pd.DataFrame]) -> dict[int, int]:
-        """Stores new trades and rebuilds their bars; returns the first changed bucket of each changed hour."""
+    def _take_in(self, batches: Iterator[pd.DataFrame]) -> tuple[dict[int, int], int]:
+        """Stores new trades; returns the first changed bucket of each changed hour, and the last changed one of all."""
         changed: dict[int, int] = {}
-        blocks = set()
+        last = -1
         for rows in batches:
-            for block, fresh in self.trades.add(rows[rows["side"] == "buy"]):
-                blocks.add(block)
-                bucket = int(fresh["ms"].min()) // self.width
-                hour = bucket // self.rows
-                changed[hour] = min(changed.get(hour, bucket), bucket)
-        per_block = BLOCK_MS // self.width
-        for hour in changed:
-            bars = self._hour(hour).copy()
-            for block in range(hour * self.rows // per_block, (hour + 1) * self.rows // per_block):
-                if block in blocks:
-                    at = block * per_block - hour * self.rows
-                    bars[at : at + per_block] = block_bars(self.trades.read(block), block * BLOCK_MS, self.width, per_block)
-            self.bars.updateValue((hour,), (bars.tobytes(),))
-        return changed
-
-    def _extend(self, changed: dict[int, int]) -> tuple[int, int]:
-        """The series' first and last bucket with the new trades; empty buckets up to the latter are changes too."""
-        first = min(changed.values())
-        hour = max(changed)
-        last = hour * self.rows + int(np.flatnonzero(self._hour(hour)[:, BUYS])[-1])
+            for hour, fresh in self.trades.add(rows):
+                bought = fresh["ms"][fresh["buy"]] // self.width
+                if len(bought):
+                    changed[hour] = min(changed.get(hour, (hour + 1) * self.rows), int(bought.min()))
+                    last = max(last, int(bought.max()))
+        return changed, last
+
+    def _extend(self, changed: dict[int, int], last: int) -> tuple[int, int, int]:
+        """The series' first and last bucket with the new trades, and its last one without them.
+
+        Empty buckets after the latter are changes too.
+        """
+        first, sent = min(changed.values()), -1
         if self.span.exists():
-            old_first, old_last = self.span.get()
-            if last > old_last:
-                changed[(old_last + 1) // self.rows] = min(changed.get((old_last + 1) // self.rows, last), old_last + 1)
-            first, last = min(first, old_first), max(last, old_last)
+            old_first, sent = self.span.get()
+            if last > sent:
+                changed[(sent + 1) // self.rows] = min(changed.get((sent + 1) // self.rows, last), sent + 1)
+            first, last = min(first, old_first), max(last, sent)
         self.span.update((first, last))
-        return first, last
+        return first, last, sent
+
+    def _rows(self, symbol: str, buckets: np.ndarray, changes: np.ndarray) -> pd.DataFrame:
+        if self.runs:
+            starts = (changes != 0).any(axis=1) | (buckets % self.rows == 0)
+            starts[:1] = True
+            at = np.flatnonzero(starts)
+            lengths = np.diff(at, append=len(buckets))
+            buckets, changes = buckets[at], changes[at]
+        out = pd.DataFrame(changes, columns=MARKET_FEATURES)
+        out.insert(0, "symbol", symbol)
+        out.insert(1, "date", pd.to_datetime(buckets * self.width, unit="ms"))
+        return out.assign(buckets=lengths) if self.runs else out
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        changed = self._take_in(rows)
+        changed, last = self._take_in(rows)
         if not changed:
             return
-        first, last = self._extend(changed)
+        first, last, sent = self._extend(changed, last)
         hour, settled = min(changed), 0
         emitted_from = changed[hour]
         while hour * self.rows <= last:
-            if hour in changed:
-                settled = hour + self.back
-            buckets = np.arange(max(hour * self.rows, first), min((hour + 1) * self.rows, last + 1))
-            history = np.concatenate([self._hour(h) for h in range(hour - self.back, hour + 1)])
-            history = history[: len(history) - ((hour + 1) * self.rows - 1 - buckets[-1])]
-            before = self._end_of(hour - 1)
-            before = np.full(len(MARKET_FEATURES), np.nan) if before is None else before
+            # hours of a day that are sure to differ from what was sent before are worked out together
+            day, end = hour // DAY_HOURS, hour
+            while end == hour or end in changed or end <= settled or end * self.rows > sent:
+                if end in changed:
+                    settled = end + self.back
+                end += 1
+                if end % DAY_HOURS == 0 or end * self.rows > last:
+                    break
+            buckets = np.arange(max(hour * self.rows, first), min(end * self.rows, last + 1))
+            history = np.concatenate([self._bars(h) for h in range(hour - self.back, end)])
+            history = history[: len(history) - (end * self.rows - 1 - buckets[-1])]
+            ends = self._ends(day)
+            before = ends[hour % DAY_HOURS - 1] if hour % DAY_HOURS else self._ends(day - 1)[-1]
             filled = pd.DataFrame(np.vstack([before, statistics(history, buckets - first + 1, self.profile)])).ffill().to_numpy()
-            out = pd.DataFrame(relative_changes(filled), columns=MARKET_FEATURES)
-            out.insert(0, "symbol", key[0])
-            out.insert(1, "date", pd.to_datetime(buckets * self.width, unit="ms"))
-            yield out[buckets >= emitted_from]
-
-            known = self._end_of(hour)
-            self.filled.updateValue((hour,), (filled[-1].tobytes(),))
-            following = hour + 1
-            if hour > settled and known is not None and np.array_equal(known, filled[-1], equal_nan=True):
+            new = buckets >= emitted_from
+            yield self._rows(key[0], buckets[new], relative_changes(filled)[new])
+
+            known = ends[(end - 1) % DAY_HOURS].copy()
+            last_of_hour = np.minimum(np.arange(hour + 1, end + 1) * self.rows - 1, last) - buckets[0] + 1
+            ends[hour % DAY_HOURS : (end - 1) % DAY_HOURS + 1] = filled[last_of_hour]
+            self.ends.updateValue((day,), (ends.tobytes(),))
+            hour, emitted_from = end, 0
+            if end - 1 > settled and np.array_equal(known, filled[-1], equal_nan=True):
                 # from here on nothing differs from what was sent before
-                following = min((h for h in changed if h > hour), default=None)
-                if following is None:
+                hour = min((h for h in changed if h >= end), default=None)
+                if hour is None:
                     return
-                emitted_from = changed[following]
-            else:
-                emitted_from = 0
-            hour = following
+                emitted_from = changed[hour]
 
     def close(self) -> None:
         pass

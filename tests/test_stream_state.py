@@ -85,6 +85,23 @@ def test_late_trades_correct_only_what_they_change():
     assert (results[0][MARKET_FEATURES] != 0).any().all()
 
 
+def test_buckets_without_changes_share_a_row():
+    """A few invented trades a day make few rows, and those stand for every bucket."""
+    quiet = pd.concat(polls(40, seconds=7200))
+    quiet["ms"] += quiet["trade_id"] % 7 * 1_000_000
+    results = []
+    for runs in (True, False):
+        live = LiveFeatures(LIVE, runs=runs)
+        live.init(Memory())
+        results.append(pd.concat(live.handleInputRows(("A",), iter([quiet]), None), ignore_index=True))
+    compact, dense = results
+    assert compact["buckets"].sum() == len(dense) > 20 * len(compact)
+    changes = dense[(dense[MARKET_FEATURES] != 0).any(axis=1)]
+    kept = compact[(compact[MARKET_FEATURES] != 0).any(axis=1)].drop(columns="buckets")
+    assert len(changes) > 40
+    pd.testing.assert_frame_equal(kept.reset_index(drop=True), changes.reset_index(drop=True))
+
+
 def test_recent_trades_forget_old_ones():
     memory, recent = Memory(), RecentTrades(minutes=70)
     recent.init(memory)
