@@ -92,6 +92,23 @@ def poll_slots(trades: DataFrame) -> DataFrame:
     return spread.where(F.col("pos") == F.size("latest") - 1).drop("latest", "pos", "trade")
 
 
+def buffer_sums(polls: DataFrame, columns: list[str]) -> DataFrame:
+    """Turns ``columns`` of each ``slot`` of a file into their sums over the :data:`KEPT_POLLS` slots up to it, 0 for none.
+
+    Slots are cut into blocks of that length. Each sum is that of its block so far and of the end of the block before,
+    so a slot is added up twice, not once for every poll that sees it. Files have all slots from ``2 - KEPT_POLLS`` on;
+    sums hold from slot 1 on, the first with a whole buffer.
+    """
+    block = Window.partitionBy("file_name", F.floor(F.col("slot") / KEPT_POLLS))
+    so_far, from_here = (block.orderBy(order).rowsBetween(Window.unboundedPreceding, 0) for order in ("slot", F.desc("slot")))
+    slots = Window.partitionBy("file_name").orderBy("slot")
+    ends = polls.withColumns({f"_end_{c}": F.sum(c).over(from_here) for c in columns} | {c: F.sum(c).over(so_far) for c in columns})
+    # the last slot of a block has all it needs in its own
+    reaches_back = F.pmod("slot", F.lit(KEPT_POLLS)) < KEPT_POLLS - 1
+    before = {c: F.when(reaches_back, F.lag(f"_end_{c}", KEPT_POLLS - 1).over(slots)) for c in columns}
+    return ends.withColumns({c: F.coalesce(c, F.lit(0)) + F.coalesce(before[c], F.lit(0)) for c in columns}).drop(*[f"_end_{c}" for c in columns])
+
+
 def gate_polls(trades: DataFrame, episodes: DataFrame) -> DataFrame:
     """State of the live app's market gate at every poll in the hour after each event, with the time of the price peak.
 
@@ -99,10 +116,9 @@ def gate_polls(trades: DataFrame, episodes: DataFrame) -> DataFrame:
     """
     grid = F.explode(F.sequence(F.lit(2 - KEPT_POLLS), F.lit(POLLS))).alias("slot")
     whole = Window.partitionBy("file_name")
-    kept = whole.orderBy("slot").rowsBetween(1 - KEPT_POLLS, 0)
     so_far = whole.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     polls = episodes.select("file_name", "at_ms", grid).join(poll_slots(trades), ["file_name", "slot"], "left")
-    polls = polls.withColumns({c: F.coalesce(F.sum(c).over(kept), F.lit(0)) for c in ("n", "prices", "volume", "bought")} | {
+    polls = buffer_sums(polls, ["n", "prices", "volume", "bought"]).withColumns({
         "recent": F.last("recent", ignorenulls=True).over(so_far), "top": F.max("top").over(whole)
     }).where(F.col("slot") > 0)
     mean = F.col("prices") / F.nullif("n", F.lit(0))

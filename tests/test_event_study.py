@@ -100,6 +100,18 @@ def rolling_features(bars: pd.DataFrame, n: int, volume: str, full: bool, padded
     return stats / stats.shift(1) - 1
 
 
+def test_buffer_sums_add_up_the_slots_that_a_poll_still_sees(spark):
+    slots = range(2 - ES.KEPT_POLLS, ES.POLLS + 1)
+    bought = {slot: slot * slot % 11 for slot in slots if slot % 3}
+    polls = spark.createDataFrame([("A", slot, bought.get(slot)) for slot in slots], "file_name string, slot int, n long")
+    sums = ES.buffer_sums(polls, ["n"])
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert f"-{ES.KEPT_POLLS - 1}, currentrow" not in plan
+    assert {r.slot: r.n for r in sums.where("slot > 0").collect()} == {
+        slot: sum(bought.get(s, 0) for s in range(slot - ES.KEPT_POLLS + 1, slot + 1)) for slot in range(1, ES.POLLS + 1)
+    }
+
+
 def test_skew_equals_that_of_features_over_whole_gaps(spark):
     """Against pandas, which fills every gap; prices and amounts vary, so that offline deviations are not zero."""
     rng, n = np.random.default_rng(3), 12
