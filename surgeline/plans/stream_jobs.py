@@ -13,14 +13,15 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from surgeline.operators.profiles import LIVE
 from surgeline.plans import model_jobs
 from surgeline.schemas import MARKET_FEATURES, STORED_TRADES
-from surgeline.session import run_folder, use_utc
+from surgeline.session import run_folder, size_shuffles, use_utc
 from surgeline.sources.tables import table_path
 from surgeline.streaming import io as SIO
 from surgeline.streaming import live as L
 
 
-def trade_source(root: str) -> str:
-    """The trade table as a file-stream path."""
+def trade_source(spark: SparkSession, root: str) -> str:
+    """The trade table as a file-stream path; also has the session split its shuffles by the table's size."""
+    size_shuffles(spark, table_path(root, "trades"))
     return SIO.file_glob(table_path(root, "trades"))
 
 
@@ -55,7 +56,7 @@ def ingest_stream(spark: SparkSession, source: str, out: str, max_files_per_trig
 
 def stream_trade_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Continuous ingest of the trade table into the stored trade table."""
-    return ingest_stream(spark, trade_source(root), out or run_folder(spark, "stream_trade_ingest"))
+    return ingest_stream(spark, trade_source(spark, root), out or run_folder(spark, "stream_trade_ingest"))
 
 
 def _schema(*fields: tuple) -> StructType:
@@ -77,7 +78,7 @@ def dedupe_stream(spark: SparkSession, source: str, out: str, max_files_per_trig
 
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Trades seen again in later polls dropped, keyed by (symbol, time, price, amount)."""
-    return dedupe_stream(spark, trade_source(root), out or run_folder(spark, "stream_dedupe"))
+    return dedupe_stream(spark, trade_source(spark, root), out or run_folder(spark, "stream_dedupe"))
 
 
 BARS_SCHEMA = _schema(
@@ -96,7 +97,7 @@ def bars_stream(spark: SparkSession, source: str, out: str, max_files_per_trigge
 
 def stream_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Tumbling 5 s buy bars with rush counts for every symbol, from the trade stream."""
-    return bars_stream(spark, trade_source(root), out or run_folder(spark, "stream_bars"))
+    return bars_stream(spark, trade_source(spark, root), out or run_folder(spark, "stream_bars"))
 
 
 def candles_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -105,7 +106,7 @@ def candles_stream(spark: SparkSession, source: str, out: str, max_files_per_tri
 
 def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live one-minute candles for every symbol, from the trade stream."""
-    return candles_stream(spark, trade_source(root), out or run_folder(spark, "stream_candles"))
+    return candles_stream(spark, trade_source(spark, root), out or run_folder(spark, "stream_candles"))
 
 
 FEATURE_RUNS_SCHEMA = _schema(
@@ -120,7 +121,7 @@ def features_stream(spark: SparkSession, source: str, out: str, max_files_per_tr
 
 def stream_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Live-profile features per symbol and closed 5 s bucket, from per-symbol state."""
-    return features_stream(spark, trade_source(root), out or run_folder(spark, "stream_features"))
+    return features_stream(spark, trade_source(spark, root), out or run_folder(spark, "stream_features"))
 
 
 ALERT_SCHEMA = _schema(("symbol", StringType()), ("resolution", StringType()), ("status", StringType()), ("prob", DoubleType()))
@@ -143,4 +144,4 @@ def live_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """Gate, featurize and score every symbol's live trades at 5 and 25 s; latest status per symbol."""
     out = out or run_folder(spark, "live_alerts")
     model_jobs.fit_detectors(spark, root, f"{out}/detectors")
-    return alerts_stream(spark, trade_source(root), f"{out}/detectors", out)
+    return alerts_stream(spark, trade_source(spark, root), f"{out}/detectors", out)

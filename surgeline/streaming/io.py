@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,6 +44,18 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(p)
 
 
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark size the tasks of what a micro-batch does by its data; streams turn that off for their own state."""
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def batch_sink(path: str, transform=None, reads: int = 1):
     """A ``foreachBatch`` function writing batch ``i`` to ``<path>/batch_id=<i>`` exactly once.
 
@@ -57,8 +72,9 @@ def batch_sink(path: str, transform=None, reads: int = 1):
             return
         if reads > 1:
             batch.persist()
-        out = transform(batch, batch_id) if transform is not None else batch
-        out.write.mode("overwrite").parquet(target)
+        with adaptive(spark):
+            out = transform(batch, batch_id) if transform is not None else batch
+            out.write.mode("overwrite").parquet(target)
         batch.unpersist()
 
     return write

@@ -22,6 +22,7 @@ from surgeline.operators.bars import buy_bars, ohlcv
 from surgeline.operators.profiles import FeatureProfile
 from surgeline.schemas import MARKET_FEATURES
 from surgeline.sources import trades as TR
+from surgeline.streaming.io import _fs, adaptive, ensure_folder
 from surgeline.streaming.state import HOUR_MS, LiveFeatures, RecentTrades, WindowTrades
 
 
@@ -35,8 +36,10 @@ def ingest_batch(table: str):
     ``table/batch_id=<id>``; quarantined rows under ``table_quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from surgeline.streaming.io import _fs, ensure_folder
+        with adaptive(batch.sparkSession):
+            store(batch, batch_id)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{table}/batch_id={batch_id}"
         done, fs = _fs(spark, f"{target}/_SUCCESS")
